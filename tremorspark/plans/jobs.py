@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorspark.operators import reports
+from tremorspark.operators import distributions, filters, reports, statistics
 from tremorspark.session import utc_session
 from tremorspark.sources.tables import catalog
 
@@ -84,3 +84,123 @@ def region_month_number_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.source_magnitude(_catalog(spark, data_dir))
+
+
+# ---------------------------------------------------------------- statistics
+
+def strong_depth_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.strong_depth_means(_catalog(spark, data_dir))
+
+
+def weak_ratio_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.weak_ratio_by_source(_catalog(spark, data_dir))
+
+
+def strong_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.strong_counts_by_source(_catalog(spark, data_dir))
+
+
+def strong_shallow_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.strong_shallow_events(_catalog(spark, data_dir))
+
+
+def top_dangerous(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.top_dangerous(_catalog(spark, data_dir))
+
+
+def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.top_regions(_catalog(spark, data_dir))
+
+
+def month_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.month_category_stats(_catalog(spark, data_dir))
+
+
+def region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.region_counts(_catalog(spark, data_dir))
+
+
+def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.category_counts(_catalog(spark, data_dir))
+
+
+def region_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.region_profile(_catalog(spark, data_dir))
+
+
+def region_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.region_means(_catalog(spark, data_dir))
+
+
+def region_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.region_maxima(_catalog(spark, data_dir))
+
+
+def distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.distinct_months(_catalog(spark, data_dir))
+
+
+def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.column_statistics(_catalog(spark, data_dir), "magnitude")
+
+
+def magnitude_distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.magnitude_distance_summary(_catalog(spark, data_dir))
+
+
+def magnitude_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.magnitude_moments(_catalog(spark, data_dir))
+
+
+def magnitude_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.magnitude_quartiles(_catalog(spark, data_dir))
+
+
+def approx_magnitude_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.approx_magnitude_quartiles(_catalog(spark, data_dir))
+
+
+def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.date_coverage(_catalog(spark, data_dir))
+
+
+# Window of the stored search: the first half of 2025 over the Japan box,
+# magnitude 4.5 and up, no cap.
+SEARCH_WINDOW = ("2025-01-01 00:00:00", "2025-07-01 00:00:00")
+SEARCH_MIN_MAGNITUDE = 4.5
+
+
+def search_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    start, end = SEARCH_WINDOW
+    return filters.search_events(_catalog(spark, data_dir), start, end,
+                                 min_mag=SEARCH_MIN_MAGNITUDE)
+
+
+def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.drop_incomplete_rows(_catalog(spark, data_dir))
+
+
+# ---------------------------------------------------------------- distributions
+
+def depth_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.depth_histogram(_catalog(spark, data_dir))
+
+
+def magnitude_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.magnitude_histograms(_catalog(spark, data_dir))
+
+
+def depth_zone_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.depth_zone_box_stats(_catalog(spark, data_dir))
+
+
+def strong_depth_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.strong_depth_box_stats(_catalog(spark, data_dir))
+
+
+def density_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.density_matrix(spark, _catalog(spark, data_dir))
+
+
+def distance_strip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.distance_strip(_catalog(spark, data_dir))
