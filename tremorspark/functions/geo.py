@@ -18,12 +18,13 @@ TOKYO = (35.6764, 139.6500)
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Haversine distance in km between two points given in degrees."""
+    """Haversine distance in km between two points given in degrees:
+    R * 2 * asin(sqrt(sin²(Δφ/2) + cos φ1 cos φ2 sin²(Δλ/2)))."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
-    dphi = p2 - p1
-    dlmb = F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+    s_lat = F.sin((p2 - p1) / 2)
+    s_lon = F.sin((F.radians(lon2) - F.radians(lon1)) / 2)
+    a = s_lat * s_lat + F.cos(p1) * F.cos(p2) * (s_lon * s_lon)
+    return F.lit(EARTH_RADIUS_KM) * (F.lit(2.0) * F.asin(F.sqrt(a)))
 
 
 def distance_to_point(lat: Column | str, lon: Column | str, origin: tuple[float, float],

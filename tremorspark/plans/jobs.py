@@ -9,11 +9,17 @@ shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorspark.operators import distributions, filters, reports, statistics
-from tremorspark.session import utc_session
-from tremorspark.sources.tables import catalog
+from tremorspark.functions import geo, text, timeparse
+from tremorspark.operators import cleaning, distributions, filters, reports, statistics
+from tremorspark.plans import cleaners
+from tremorspark.session import run_dir, utc_session
+from tremorspark.sources.tables import catalog, read_table
+
+log = logging.getLogger(__name__)
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +210,91 @@ def density_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.distance_strip(_catalog(spark, data_dir))
+
+
+# ---------------------------------------------------------------- cleaning rules
+
+def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(utc_session(spark), data_dir, name)
+
+
+def repair_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    messy = _raw(spark, data_dir, "messy_reports")
+    return messy.select("mag", cleaning.repair_magnitude("mag").alias("magnitude"))
+
+
+def normalize_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    messy = _raw(spark, data_dir, "messy_reports")
+    return messy.select("depth", cleaning.normalize_depth("depth").alias("depth_km"))
+
+
+def repair_mixed_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    messy = _raw(spark, data_dir, "messy_reports")
+    parsed = messy.select("time", timeparse.parse_mixed_time("time").alias("parsed_time"))
+    return parsed.withColumn("month", timeparse.month_name("parsed_time"))
+
+
+def filter_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.filter_invalid_rows(_raw(spark, data_dir, "messy_reports"))
+
+
+def region_from_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    messy = _raw(spark, data_dir, "messy_reports")
+    return messy.select("place", text.region_from_free_text("place").alias("region"))
+
+
+def region_from_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = _raw(spark, data_dir, "usgs_feed")
+    return feed.select("place", text.region_from_offset("place").alias("region"))
+
+
+def filter_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    listing = _raw(spark, data_dir, "emsc_listing")
+    kept, _ = cleaners.keep_country_rows(listing, "region")
+    return kept
+
+
+def distance_to_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = _raw(spark, data_dir, "usgs_feed")
+    return feed.select("id", "latitude", "longitude",
+                       geo.distance_to_point("latitude", "longitude", geo.TOKYO_FEED).alias("dist_km"))
+
+
+# ---------------------------------------------------------------- per-source cleaners
+
+def _write_parquet(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write a job's table under a fresh run folder and return it read back, so
+    later steps start from the written table instead of recomputing it."""
+    path = run_dir(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ingest_usgs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed with its fixed schema and write it as a typed table."""
+    raw = _raw(spark, data_dir, "usgs_feed")
+    return _write_parquet(spark, cleaners.type_feed(raw), "usgs_feed_typed")
+
+
+def clean_usgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir, "usgs_feed")
+    return _write_parquet(spark, cleaners.clean_usgs(raw), "usgs_cleaned")
+
+
+def clean_geofon(spark: SparkSession, data_dir: str) -> DataFrame:
+    listing = _raw(spark, data_dir, "geofon_listing")
+    return _write_parquet(spark, cleaners.clean_geofon(listing), "geofon_cleaned")
+
+
+def clean_emsc(spark: SparkSession, data_dir: str) -> DataFrame:
+    listing = _raw(spark, data_dir, "emsc_listing")
+    cleaned, before, after = cleaners.clean_emsc(listing)
+    out = _write_parquet(spark, cleaned, "emsc_cleaned")
+    log.info("emsc listing: %s duplicate rows removed, %s rows outside Japan removed",
+             before.get["rows_in"] - after.get["rows_in"], after.get["outside_country"])
+    return out
+
+
+def clean_messy(spark: SparkSession, data_dir: str) -> DataFrame:
+    messy = _raw(spark, data_dir, "messy_reports")
+    return _write_parquet(spark, cleaners.clean_messy(messy), "messy_cleaned")
