@@ -17,6 +17,7 @@ from tremorspark.functions import geo, text, timeparse
 from tremorspark.operators import cleaning, distributions, filters, reports, statistics
 from tremorspark.plans import cleaners
 from tremorspark.session import run_dir, utc_session
+from tremorspark.sources import pages
 from tremorspark.sources.tables import catalog, read_table
 
 log = logging.getLogger(__name__)
@@ -298,3 +299,21 @@ def clean_emsc(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_messy(spark: SparkSession, data_dir: str) -> DataFrame:
     messy = _raw(spark, data_dir, "messy_reports")
     return _write_parquet(spark, cleaners.clean_messy(messy), "messy_cleaned")
+
+
+# ---------------------------------------------------------------- saved pages
+
+def extract_geofon_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.extract_geofon_events(_raw(spark, data_dir, "geofon_pages"))
+
+
+def extract_emsc_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.extract_emsc_events(_raw(spark, data_dir, "emsc_pages"))
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.reconcile_counts(_raw(spark, data_dir, "emsc_pages"))
+
+
+def reconcile_geofon_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.reconcile_geofon_counts(_raw(spark, data_dir, "geofon_pages"))
