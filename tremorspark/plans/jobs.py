@@ -14,11 +14,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorspark.functions import geo, text, timeparse
-from tremorspark.operators import cleaning, distributions, filters, reports, statistics
-from tremorspark.plans import cleaners
+from tremorspark.operators import cleaning, distributions, filters, quality, reports, statistics
+from tremorspark.plans import cleaners, exporting, loading
 from tremorspark.session import run_dir, utc_session
-from tremorspark.sources import pages
-from tremorspark.sources.tables import catalog, read_table
+from tremorspark.sources import landed, pages
+from tremorspark.sources.tables import catalog, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -317,3 +317,98 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_geofon_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.reconcile_geofon_counts(_raw(spark, data_dir, "geofon_pages"))
+
+
+# ---------------------------------------------------------------- quality
+
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_table(_raw(spark, data_dir, "messy_reports"))
+
+
+def validate_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_integrity(_catalog(spark, data_dir))
+
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_constraints(_catalog(spark, data_dir))
+
+
+# ---------------------------------------------------------------- landed files
+
+def infer_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.infer_source(_raw(spark, data_dir, "landed_rows"))
+
+
+def parse_times_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _raw(spark, data_dir, "landed_rows")
+    return landed.parse_times_by_file(rows).select("file_path", "line_no", "parsed_time")
+
+
+def normalize_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.normalize_catalog(_raw(spark, data_dir, "landed_rows"))
+
+
+def normalize_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.normalize_damaged_files(_raw(spark, data_dir, "landed_rows"))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = loading.normalize_damaged(_raw(spark, data_dir, "landed_rows"))
+    return quality.load_audit(rows)
+
+
+def _working_catalog(spark: SparkSession, data_dir: str, run: str) -> loading.CatalogStore:
+    """The stored catalog as a read-only snapshot plus a fresh segments folder."""
+    return loading.CatalogStore.create(spark, (table_path(data_dir, "quake_catalog"),),
+                                       f"{run}/catalog_segments")
+
+
+def append_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed files into the catalog; returns the whole new catalog."""
+    utc_session(spark)
+    run = run_dir(spark, "append_catalog")
+    store = _working_catalog(spark, data_dir, run)
+    batch = loading.normalize_landed(_raw(spark, data_dir, "landed_rows"))
+    added = loading.append_batch(store, batch, f"{run}/staging")
+    log.info("append_catalog: %s reports added", added)
+    return store.read()
+
+
+def collect_and_clean_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all four sources, stack them and merge them into the catalog."""
+    utc_session(spark)
+    run = run_dir(spark, "collect_and_clean_all")
+    store = _working_catalog(spark, data_dir, run)
+    batch = loading.collect_sources(_raw(spark, data_dir, "usgs_feed"),
+                                    _raw(spark, data_dir, "geofon_pages"),
+                                    _raw(spark, data_dir, "emsc_pages"),
+                                    _raw(spark, data_dir, "messy_reports"))
+    added = loading.append_batch(store, batch, f"{run}/staging")
+    log.info("collect_and_clean_all: %s reports added", added)
+    return store.read()
+
+
+# ---------------------------------------------------------------- exports
+
+def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_dir(spark, "export_table_csv")
+    return exporting.export_table_csv(spark, _catalog(spark, data_dir), f"{run}/catalog_csv")
+
+
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_dir(spark, "export_reports")
+    return exporting.export_reports(spark, _catalog(spark, data_dir), f"{run}/reports")
+
+
+def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files into the catalog, then export every named report
+    and the whole catalog as CSV; returns the reports' status rows."""
+    utc_session(spark)
+    run = run_dir(spark, "load_and_report")
+    store = _working_catalog(spark, data_dir, run)
+    batch = loading.normalize_landed(_raw(spark, data_dir, "landed_rows"))
+    loading.append_batch(store, batch, f"{run}/staging")
+    merged = store.read()
+    statuses = exporting.export_reports(spark, merged, f"{run}/reports")
+    exporting.export_table_csv(spark, merged, f"{run}/catalog_csv")
+    return statuses

@@ -20,6 +20,7 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("dist_to_Tokyo", T.DoubleType()),
 ])
 CATALOG_COLUMNS = tuple(f.name for f in CATALOG_SCHEMA.fields)
+CATALOG_ROW_SCHEMA = T.StructType([f for f in CATALOG_SCHEMA.fields if f.name != "id"])
 CATALOG_ROW_COLUMNS = CATALOG_COLUMNS[1:]          # everything but the id
 NATURAL_KEY = ("source", "time", "latitude", "longitude")
 NUMERIC_CATALOG_COLUMNS = ("latitude", "longitude", "depth", "magnitude", "dist_to_Tokyo")
