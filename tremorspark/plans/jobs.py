@@ -14,7 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorspark.functions import geo, text, timeparse
-from tremorspark.operators import cleaning, distributions, filters, quality, reports, statistics
+from tremorspark.operators import (cleaning, distributions, filters, matching, quality, reports,
+                                   statistics)
 from tremorspark.plans import cleaners, exporting, loading
 from tremorspark.session import run_dir, utc_session
 from tremorspark.sources import landed, pages
@@ -412,3 +413,18 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses = exporting.export_reports(spark, merged, f"{run}/reports")
     exporting.export_table_csv(spark, merged, f"{run}/catalog_csv")
     return statuses
+
+
+# ---------------------------------------------------------------- matching and risk
+
+# Limits of the stored cross-agency pairing: one minute and 100 km.
+MATCH_SECONDS = 60
+MATCH_KM = 100.0
+
+
+def cross_agency_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.cross_agency_match(_catalog(spark, data_dir), MATCH_SECONDS, MATCH_KM)
+
+
+def risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.risk_index(_catalog(spark, data_dir))
