@@ -19,6 +19,7 @@ from tremorspark.operators import (cleaning, distributions, filters, matching, q
 from tremorspark.plans import cleaners, exporting, loading
 from tremorspark.session import run_dir, utc_session
 from tremorspark.sources import landed, pages
+from tremorspark.streaming import ingest
 from tremorspark.sources.tables import catalog, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -428,3 +429,20 @@ def cross_agency_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.risk_index(_catalog(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed lines into the catalog until every landed file is in,
+    then return the catalog."""
+    utc_session(spark)
+    run = run_dir(spark, "incremental_ingest")
+    store = _working_catalog(spark, data_dir, run)
+    query = ingest.start_incremental_ingest(
+        spark, data_dir, store, checkpoint_location=f"{run}/checkpoint",
+        staging_root=f"{run}/staging", file_glob="landed_rows.parquet")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"incremental ingest failed: {query.exception()}")
+    return store.read()
