@@ -57,12 +57,12 @@ def distance_strip(cat: DataFrame, width_km: float = 50.0) -> DataFrame:
     """One row of report counts with one column per distance ring present,
     named ``km_<ring start>``, in ring order."""
     rings = (cat.where(F.col("dist_to_Tokyo").isNotNull())
-                .select(distance_ring("dist_to_Tokyo", width_km).alias("ring"))
+                .select(distance_ring("dist_to_Tokyo", width_km).cast("long").alias("ring"))
                 .where((F.col("ring") >= 0) & (F.col("ring") <= MAX_RING_KM))
                 .groupBy("ring").agg(F.count(F.lit(1)).alias("n")))
     present = sorted(r["ring"] for r in rings.select("ring").collect())
     if not present:
         return rings.limit(0).select(F.lit(None).cast("long").alias("km_none"))
     wide = rings.groupBy().pivot("ring", present).agg(F.first("n"))
-    return wide.select(*[F.coalesce(F.col(str(v)), F.lit(0)).cast("long").alias(f"km_{int(v)}")
+    return wide.select(*[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(f"km_{v}")
                          for v in present])

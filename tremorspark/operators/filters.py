@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorspark.operators.statistics import SHALLOW_DEPTH_KM, STRONG_MAGNITUDE
@@ -14,22 +14,35 @@ from tremorspark.sources.schemas import CATALOG_COLUMNS
 JAPAN_BOX = ((24.0, 46.0), (123.0, 146.0))
 
 
+def search_predicate(start: dt.datetime | str, end: dt.datetime | str,
+                     box: tuple[tuple[float, float], tuple[float, float]] = JAPAN_BOX,
+                     min_mag: float = 0.0) -> Column:
+    """start <= time < end, inside the box (bounds inclusive), magnitude >= min_mag."""
+    (lat_lo, lat_hi), (lon_lo, lon_hi) = box
+    start_ts = F.lit(str(start)).cast("timestamp_ntz")
+    end_ts = F.lit(str(end)).cast("timestamp_ntz")
+    return ((F.col("time") >= start_ts) & (F.col("time") < end_ts)
+            & F.col("latitude").between(lat_lo, lat_hi)
+            & F.col("longitude").between(lon_lo, lon_hi)
+            & (F.col("magnitude") >= min_mag))
+
+
+def strong_shallow_predicate(mag_limit: float = STRONG_MAGNITUDE,
+                             depth_limit: float = SHALLOW_DEPTH_KM) -> Column:
+    return (F.col("magnitude") >= mag_limit) & (F.col("depth") <= depth_limit)
+
+
 def search_events(cat: DataFrame, start: dt.datetime | str, end: dt.datetime | str,
                   box: tuple[tuple[float, float], tuple[float, float]] = JAPAN_BOX,
                   min_mag: float = 0.0, limit: int | None = None) -> DataFrame:
     """Reports with start <= time < end, inside the box (bounds inclusive) and
     magnitude >= min_mag; with a limit, the newest ``limit`` of them.
 
-    All predicates are simple comparisons on stored columns, so they reach the
-    Parquet scan and skip row groups whose statistics fall outside.
+    The predicate is made of plain comparisons; passing ``search_predicate`` to
+    ``read_catalog(where=...)`` as well lets the Parquet reader skip row groups
+    whose statistics fall outside the window.
     """
-    (lat_lo, lat_hi), (lon_lo, lon_hi) = box
-    start_ts = F.lit(start).cast("timestamp_ntz")
-    end_ts = F.lit(end).cast("timestamp_ntz")
-    out = cat.where((F.col("time") >= start_ts) & (F.col("time") < end_ts)
-                    & F.col("latitude").between(lat_lo, lat_hi)
-                    & F.col("longitude").between(lon_lo, lon_hi)
-                    & (F.col("magnitude") >= min_mag))
+    out = cat.where(search_predicate(start, end, box, min_mag))
     if limit is not None:
         out = out.orderBy(F.col("time").desc(), F.col("id")).limit(limit)
     return out.select(*CATALOG_COLUMNS)
@@ -43,8 +56,7 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
 def strong_shallow_events(cat: DataFrame, mag_limit: float = STRONG_MAGNITUDE,
                           depth_limit: float = SHALLOW_DEPTH_KM) -> DataFrame:
     """Reports with magnitude >= 5 and depth <= 70 km (negative depths included)."""
-    return cat.where((F.col("magnitude") >= mag_limit) & (F.col("depth") <= depth_limit)) \
-              .select(*CATALOG_COLUMNS)
+    return cat.where(strong_shallow_predicate(mag_limit, depth_limit)).select(*CATALOG_COLUMNS)
 
 
 def top_dangerous(cat: DataFrame, k: int = 10, mag_limit: float = STRONG_MAGNITUDE,

@@ -152,6 +152,15 @@ OUTLIER_BOUNDS = {
 }
 
 
+def outlier_predicate(bounds: dict[str, tuple[float, float]] = OUTLIER_BOUNDS):
+    """Any bounded column outside its range, as comparisons the Parquet reader
+    can evaluate (use with ``read_catalog(where=...)``)."""
+    cond = F.lit(False)
+    for c, (lo, hi) in bounds.items():
+        cond = cond | (F.col(c) < lo) | (F.col(c) > hi)
+    return cond
+
+
 def find_outliers(cat: DataFrame, bounds: dict[str, tuple[float, float]] = OUTLIER_BOUNDS) -> DataFrame:
     """Reports with a coordinate, depth or magnitude outside its plausible range
     (bounds inclusive; a null alone is never an outlier)."""

@@ -25,8 +25,8 @@ from tremorspark.sources.tables import catalog, read_table, table_path
 log = logging.getLogger(__name__)
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog(utc_session(spark), data_dir)
+def _catalog(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    return catalog(utc_session(spark), data_dir, where=where)
 
 
 # ---------------------------------------------------------------- reports
@@ -80,7 +80,7 @@ def region_depth_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.find_outliers(_catalog(spark, data_dir))
+    return reports.find_outliers(_catalog(spark, data_dir, where=reports.outlier_predicate()))
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +110,13 @@ def strong_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strong_shallow_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.strong_shallow_events(_catalog(spark, data_dir))
+    cat = _catalog(spark, data_dir, where=filters.strong_shallow_predicate())
+    return filters.strong_shallow_events(cat)
 
 
 def top_dangerous(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.top_dangerous(_catalog(spark, data_dir))
+    cat = _catalog(spark, data_dir, where=filters.strong_shallow_predicate())
+    return filters.top_dangerous(cat)
 
 
 def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +183,8 @@ SEARCH_MIN_MAGNITUDE = 4.5
 
 def search_events(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = SEARCH_WINDOW
-    return filters.search_events(_catalog(spark, data_dir), start, end,
+    where = filters.search_predicate(start, end, min_mag=SEARCH_MIN_MAGNITUDE)
+    return filters.search_events(_catalog(spark, data_dir, where=where), start, end,
                                  min_mag=SEARCH_MIN_MAGNITUDE)
 
 

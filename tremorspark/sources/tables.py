@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,11 +41,20 @@ def clean_catalog_numbers(df: DataFrame) -> DataFrame:
         for c in df.columns])
 
 
-def read_catalog(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read catalog Parquet files (a snapshot plus any appended segments)."""
-    return clean_catalog_numbers(spark.read.schema(S.CATALOG_SCHEMA).parquet(*paths))
+def read_catalog(spark: SparkSession, *paths: str, where: Column | None = None) -> DataFrame:
+    """Read catalog Parquet files (a snapshot plus any appended segments).
 
+    ``where`` is applied to the stored columns before NaN becomes null, so its
+    comparisons reach the Parquet reader and skip row groups. The caller applies
+    its own filter again afterwards: the two differ only on NaN values, which
+    the caller's filter sees as null.
+    """
+    raw = spark.read.schema(S.CATALOG_SCHEMA).parquet(*paths)
+    if where is not None:
+        raw = raw.where(where)
+    return clean_catalog_numbers(raw)
 
-def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def catalog(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     """The stored catalog of ``data_dir``."""
-    return read_catalog(spark, table_path(data_dir, "quake_catalog"))
+    return read_catalog(spark, table_path(data_dir, "quake_catalog"), where=where)
