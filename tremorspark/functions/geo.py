@@ -10,7 +10,7 @@ from tremorspark.functions.numeric import rnd
 # Mean Earth radius in km used for every distance.
 EARTH_RADIUS_KM = 6371.0
 
-# The two Tokyo reference points in use: the US agency feed and the shared
+# The two Tokyo points in use: the US agency feed and the shared
 # helper measure from the first, the other agencies and the hand-kept file
 # from the second.
 TOKYO_FEED = (35.6895, 139.6917)

@@ -85,7 +85,7 @@ def cross_agency_match(cat: DataFrame, max_seconds: int = 60, max_km: float = 10
 # Risk near Tokyo: a report's weight grows tenfold for every two magnitude
 # units (ground-motion amplitude scales with 10^(M/2)) and falls with its
 # hypocentral distance from Tokyo; a region's score is the sum of its weights.
-RISK_REFERENCE_MAGNITUDE = 5.0
+RISK_BASE_MAGNITUDE = 5.0
 RISK_DISTANCE_SCALE_KM = 100.0
 
 
@@ -106,7 +106,7 @@ def risk_index(cat: DataFrame, strong_magnitude: float = 5.0) -> DataFrame:
                                          F.lit(TOKYO[0]), F.lit(TOKYO[1])))
     hypocentral = F.sqrt(epicentral * epicentral
                          + F.pow(F.coalesce(F.greatest(F.col("depth"), F.lit(0.0)), F.lit(0.0)), 2))
-    weight = (F.pow(F.lit(10.0), (F.col("magnitude") - RISK_REFERENCE_MAGNITUDE) / 2)
+    weight = (F.pow(F.lit(10.0), (F.col("magnitude") - RISK_BASE_MAGNITUDE) / 2)
               / (1 + hypocentral / RISK_DISTANCE_SCALE_KM))
     scored = rows.withColumn("_w", weight).withColumn("_hypo", hypocentral)
     per_region = group_folded(
