@@ -25,15 +25,21 @@ def fold(c: Column | str) -> Column:
     return F.collate(_col(c), FOLD_COLLATION)
 
 
+# Stand-in inserted after each non-letter so that ``initcap``, which starts a
+# word only after a space, also starts one after any other non-letter.
+_WORD_MARK = "\u0001 "
+
+
 def title_case(c: Column | str) -> Column:
     """Upper-case every letter that starts the text or follows a non-letter and
     lower-case the others ('fukaura-chō' -> 'Fukaura-Chō').
 
-    The text is cut after every non-letter, so each piece starts at a word
-    boundary, and each piece is capitalised on its own.
+    A marker and a space are put after every non-letter, ``initcap`` capitalises
+    the letter after each space, and the markers are removed again; all three
+    are code-generated built-ins.
     """
-    pieces = F.split(_col(c), r"(?<=\P{L})")
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    marked = F.regexp_replace(_col(c), r"(\P{L})", "$1" + _WORD_MARK)
+    return F.replace(F.initcap(marked), F.lit(_WORD_MARK), F.lit(""))
 
 
 def before_first_comma(c: Column | str) -> Column:

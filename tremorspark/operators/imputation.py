@@ -1,49 +1,72 @@
 """Filling missing values with a column statistic.
 
-The statistic is computed once over the whole column (a global aggregate with
-map-side partials), giving a one-row table that is broadcast back to every
-partition: its size is fixed, whatever the data size.
+All the statistics a step needs (means and exact medians of several columns)
+come from one pass: the columns are stacked into ``(column, value)`` pairs and
+reduced to value counts with a hash aggregate (map-side partials), from which
+each column's mean (summed exactly) and interpolated median are read. The
+result is a one-row table, broadcast back to every partition: its size is fixed,
+whatever the data size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorspark.functions.numeric import exact_mean
-from tremorspark.operators import quantiles
+_C, _V, _N = "_column", "_value", "_count"
 
 
-def _fill_from(df: DataFrame, stats: DataFrame, columns: Sequence[str]) -> DataFrame:
-    renamed = stats.select(*[F.col(c).alias(f"_fill_{c}") for c in columns])
-    joined = df.crossJoin(F.broadcast(renamed))
-    return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_fill_{c}")) for c in columns}) \
-                 .drop(*[f"_fill_{c}" for c in columns])
+def column_statistics_row(df: DataFrame, mean_cols: Sequence[str], median_cols: Sequence[str]) -> DataFrame:
+    """One row with the mean of each ``mean_cols`` column and the exact median of
+    each ``median_cols`` column, under the columns' own names."""
+    cols = list(dict.fromkeys([*mean_cols, *median_cols]))
+    pairs = F.array(*[F.struct(F.lit(c).alias(_C), F.col(c).cast("double").alias(_V)) for c in cols])
+    vc = (df.select(F.inline(pairs)).where(F.col(_V).isNotNull())
+            .groupBy(_C, _V).agg(F.count(F.lit(1)).alias(_N)))
+    ordered = Window.partitionBy(_C).orderBy(_V).rowsBetween(Window.unboundedPreceding, 0)
+    vc = vc.withColumn("_cum", F.sum(_N).over(ordered)).withColumn("_total", F.sum(_N).over(Window.partitionBy(_C)))
+    h = (F.col("_total") - 1) * F.lit(0.5)
+    start = F.col("_cum") - F.col(_N)
 
+    def at(pos):
+        return F.max(F.when((start <= pos) & (pos < F.col("_cum")), F.col(_V)))
 
-def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Nulls in each column become that column's mean."""
-    if not columns:
+    per_col = vc.groupBy(_C).agg(
+        (F.sum(F.col(_V).cast("decimal(18,6)") * F.col(_N)).cast("double")
+         / F.sum(_N).cast("double")).alias("_mean"),
+        at(F.floor(h)).alias("_lo"), at(F.ceil(h)).alias("_hi"), F.max("_total").alias("_total"))
+    h2 = (F.col("_total") - 1) * F.lit(0.5)
+    per_col = per_col.withColumn(
+        "_median", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (h2 - F.floor(h2)))
+    out = []
+    for c in mean_cols:
+        out.append(F.max(F.when(F.col(_C) == c, F.col("_mean"))).alias(c))
+    for c in median_cols:
+        if c not in mean_cols:
+            out.append(F.max(F.when(F.col(_C) == c, F.col("_median"))).alias(c))
+    return per_col.agg(*out)
+
+
+def impute(df: DataFrame, mean_cols: Sequence[str] = (), median_cols: Sequence[str] = ()) -> DataFrame:
+    """Nulls in ``mean_cols`` become the column mean and nulls in ``median_cols``
+    the column's exact interpolated median, all computed over ``df``."""
+    cols = [*mean_cols, *median_cols]
+    if not cols:
         return df
-    stats = df.agg(*[exact_mean(c).alias(c) for c in columns])
-    return _fill_from(df, stats, columns)
+    stats = column_statistics_row(df, mean_cols, median_cols)
+    renamed = stats.select(*[F.col(c).alias(f"_fill_{c}") for c in cols])
+    joined = df.crossJoin(F.broadcast(renamed))
+    return (joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_fill_{c}")) for c in cols})
+                  .drop(*[f"_fill_{c}" for c in cols]))
 
 
-def exact_median(df: DataFrame, column: str) -> DataFrame:
-    """One-row table holding the exact interpolated median of ``column``."""
-    vc = quantiles.value_counts(df, column, [])
-    med = quantiles.interpolated_percentiles(vc, [], (0.5,))
-    return med.select(F.col(quantiles._p_name(0.5)).alias(column))
+def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Nulls in each column become that column's mean."""
+    return impute(df, mean_cols=columns)
 
 
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls in each column become that column's exact (interpolated) median."""
-    if not columns:
-        return df
-    stats = None
-    for c in columns:
-        one = exact_median(df, c)
-        stats = one if stats is None else stats.crossJoin(one)
-    return _fill_from(df, stats, columns)
+    return impute(df, median_cols=columns)

@@ -148,8 +148,8 @@ def clean_messy(messy: DataFrame) -> DataFrame:
                          plain_decimal("latitude").alias("Latitude"),
                          plain_decimal("longitude").alias("Longitude"),
                          "Depth", "Magnitude", "Place")
-    filled = imputation.impute_median(imputation.impute_mean(typed, ["Latitude", "Longitude"]),
-                                      ["Depth", "Magnitude"])
+    filled = imputation.impute(typed, mean_cols=["Latitude", "Longitude"],
+                               median_cols=["Depth", "Magnitude"])
     return filled.select(
         "Datetime",
         timeparse.month_name("Datetime").alias("Month"),
