@@ -140,3 +140,14 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     c = statistics.region_profile(cat.repartition(3, F.col("id"))).collect()
     d = statistics.region_profile(cat.coalesce(1)).collect()
     assert c == d
+
+
+def test_month_category_stats_dense_grid(spark):
+    cat = catalog_df(spark, [{"month": "May", "category": "Weak", "magnitude": 3.0, "depth": 10.0},
+                             {"month": "May", "category": "Weak", "magnitude": 3.5, "depth": None},
+                             {"month": "June", "category": "Strong", "magnitude": 6.5, "depth": 20.0}])
+    got = {(r["month"], r["category"]): (r["quake_count"], r["avg_magnitude"], r["avg_depth"])
+           for r in statistics.month_category_stats(cat, dense_labels=["Weak", "Moderate", "Strong"]).collect()}
+    assert got == {("May", "Weak"): (2, 3.25, 10.0), ("May", "Moderate"): (0, None, None),
+                   ("May", "Strong"): (0, None, None), ("June", "Weak"): (0, None, None),
+                   ("June", "Moderate"): (0, None, None), ("June", "Strong"): (1, 6.5, 20.0)}

@@ -40,8 +40,9 @@ def density_matrix(spark: SparkSession, cat: DataFrame) -> DataFrame:
                 .select(classify.lat_zone_index(lat).alias("lat_zone"),
                         classify.lon_zone_index(lon).alias("lon_zone")))
     wide = zoned.groupBy("lat_zone").pivot("lon_zone", [1, 2, 3, 4]).count()
-    rows = spark.createDataFrame([(i + 1, label) for i, label in enumerate(classify.LAT_ZONES)],
-                                 "lat_zone int, lat_range string")
+    rows = spark.range(1, len(classify.LAT_ZONES) + 1).select(
+        F.col("id").cast("int").alias("lat_zone"),
+        classify.zone_label(F.col("id").cast("int"), classify.LAT_ZONES).alias("lat_range"))
     return (F.broadcast(rows).join(wide, "lat_zone", "left")
              .select("lat_range", *[F.coalesce(F.col(str(i)), F.lit(0)).cast("long").alias(f"lon_{i}")
                                     for i in range(1, 5)])

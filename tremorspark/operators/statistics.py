@@ -3,6 +3,8 @@ measures used by the analysis notebooks, expressed as grouped aggregates."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +58,27 @@ def top_regions(df: DataFrame, k: int = 20, region: str = "region",
 
 
 def month_category_stats(df: DataFrame, month: str = "month", category: str = "category",
-                         magnitude: str = "magnitude", depth: str = "depth") -> DataFrame:
+                         magnitude: str = "magnitude", depth: str = "depth",
+                         dense_labels: Sequence[str] | None = None) -> DataFrame:
     """Count of magnitudes and mean magnitude and depth (2 decimals) per month
-    name and category, both exact text; rows missing either key are left out."""
-    return (df.where(F.col(month).isNotNull() & F.col(category).isNotNull())
-              .groupBy(F.col(month).alias("month"), F.col(category).alias("category"))
-              .agg(F.count(magnitude).alias("quake_count"),
-                   rnd(exact_mean(magnitude), 2).alias("avg_magnitude"),
-                   rnd(exact_mean(depth), 2).alias("avg_depth"))
-              .orderBy("month", "category"))
+    name and category, both exact text; rows missing either key are left out.
+
+    With ``dense_labels`` every month present gets a row for every label, with a
+    count of 0 and null means where the pair has no report (as a grouping on an
+    ordered categorical would show it).
+    """
+    stats = (df.where(F.col(month).isNotNull() & F.col(category).isNotNull())
+               .groupBy(F.col(month).alias("month"), F.col(category).alias("category"))
+               .agg(F.count(magnitude).alias("quake_count"),
+                    rnd(exact_mean(magnitude), 2).alias("avg_magnitude"),
+                    rnd(exact_mean(depth), 2).alias("avg_depth")))
+    if dense_labels:
+        labels = F.array(*[F.lit(label) for label in dense_labels])
+        grid = (df.where(F.col(month).isNotNull()).select(F.col(month).alias("month")).distinct()
+                  .select("month", F.explode(labels).alias("category")))
+        stats = (grid.join(stats, ["month", "category"], "left")
+                     .withColumn("quake_count", F.coalesce(F.col("quake_count"), F.lit(0)).cast("long")))
+    return stats.orderBy("month", "category")
 
 
 def value_counts(df: DataFrame, column: str, keep_null: bool, out: str = "quake_count") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +27,27 @@ def export_table_csv(spark: SparkSession, cat: DataFrame, path: str) -> DataFram
 
 
 def export_reports(spark: SparkSession, cat: DataFrame, out_dir: str,
-                   reports: Mapping[str, Callable[[DataFrame], DataFrame]] = NAMED_REPORTS) -> DataFrame:
+                   reports: Mapping[str, Callable[[DataFrame], DataFrame]] = NAMED_REPORTS,
+                   parallel_jobs: int = 4) -> DataFrame:
     """Run each named report over the catalog and write it to ``out_dir/<name>``
     as headed CSV. Returns one status row per report: 'ok' with its row count
     (counted while writing, with no second pass), or 'failed' with a null count.
-    A failing report does not stop the others."""
-    statuses = []
-    for name, report in reports.items():
+    A failing report does not stop the others.
+
+    The reports are independent Spark jobs, so up to ``parallel_jobs`` of them
+    are submitted at once and share the cluster's executors.
+    """
+
+    def run(name: str, report: Callable[[DataFrame], DataFrame]) -> tuple[str, str, int | None]:
         try:
             counted, obs = observe(report(cat), rows=F.count(F.lit(1)))
             write_csv(counted, f"{out_dir}/{name}")
-            statuses.append((name, "ok", int(obs.get["rows"])))
+            return name, "ok", int(obs.get["rows"])
         except Exception as exc:  # one report failing must not stop the others
             log.warning("report %s failed: %s", name, exc)
-            statuses.append((name, "failed", None))
+            return name, "failed", None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        futures = [pool.submit(run, name, report) for name, report in reports.items()]
+        statuses = [f.result() for f in futures]
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
