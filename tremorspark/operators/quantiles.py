@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremorspark.operators.joins import join_small
+
 _V, _N, _CUM, _TOTAL = "_value", "_count", "_cum_end", "_total"
 
 
@@ -124,7 +126,9 @@ def histogram(df: DataFrame, value: str, groups: Sequence[str], bins: int) -> Da
                           F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5)
                            .otherwise(F.col("_max")).alias("_hi"))
                   .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))))
-    located = join_groups(vals, bounds, groups)
+    # Per-group bounds: broadcast when small, salted otherwise, so a hot group
+    # never lands in one task.
+    located = join_small(vals, bounds, groups) if groups else vals.crossJoin(F.broadcast(bounds))
     lo, w, v = F.col("_lo"), F.col("_w"), F.col(_V)
 
     def edge(k: Column) -> Column:
