@@ -6,8 +6,6 @@ scan's code-generated stage with no Python in the loop.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,8 +107,3 @@ def filter_invalid_rows(messy: DataFrame, max_invalid: int = 1) -> DataFrame:
         "invalid_count",
         invalid_count("latitude", "longitude", repair_magnitude("mag"), normalize_depth("depth")))
     return counted.where(F.col("invalid_count") <= max_invalid)
-
-
-def with_columns_parsed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Parse the named text columns as plain decimals (null otherwise)."""
-    return df.withColumns({c: plain_decimal(c) for c in columns})
