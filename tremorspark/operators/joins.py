@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 SALT_BUCKETS = 64
 
+# Small tables kept in memory by ``join_small``, released by ``release_small_tables``.
+_KEPT: list[DataFrame] = []
+
+
+def release_small_tables() -> None:
+    """Drop the small per-key tables kept in memory by earlier joins (call it
+    once the jobs using them have run, e.g. after each streaming micro-batch)."""
+    while _KEPT:
+        _KEPT.pop().unpersist()
+
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
@@ -30,6 +40,7 @@ def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "
     (after an executor is lost) sends every row to the same sub-key again.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    _KEPT.append(small)
     right = small.select(*[F.col(k).alias(f"_r_{k}") for k in on],
                          *[c for c in small.columns if c not in on])
     cond = [big[k].eqNullSafe(right[f"_r_{k}"]) for k in on]

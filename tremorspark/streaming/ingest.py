@@ -27,6 +27,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tremorspark.operators.joins import release_small_tables
 from tremorspark.plans import loading
 from tremorspark.sources.schemas import LANDED_SCHEMA
 
@@ -51,7 +52,10 @@ def merge_batch(store: loading.CatalogStore, staging_root: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         normalized = loading.normalize_landed(batch)
         staging = f"{staging_root}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        added = loading.append_batch(store, normalized, staging)
+        try:
+            added = loading.append_batch(store, normalized, staging)
+        finally:
+            release_small_tables()
         log.info("incremental ingest: micro-batch %s added %s reports", batch_id, added)
 
     return merge
