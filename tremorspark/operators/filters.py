@@ -72,10 +72,3 @@ def top_dangerous(cat: DataFrame, k: int = 10, mag_limit: float = STRONG_MAGNITU
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "time", "region", "magnitude", "depth", "source", "dist_to_Tokyo") \
                  .orderBy("rank")
-
-
-def country_filter(df: DataFrame, column: str, keyword: str = "JAPAN") -> DataFrame:
-    """Adds ``outside_country``: true where ``column`` does not contain the
-    keyword (case-sensitive; a null place never matches)."""
-    return df.withColumn("outside_country",
-                         F.coalesce(~F.col(column).contains(keyword), F.lit(True)))

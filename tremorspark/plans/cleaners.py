@@ -28,10 +28,16 @@ def observe(df: DataFrame, **metrics) -> tuple[DataFrame, Observation]:
     return df.observe(obs, *[expr.alias(name) for name, expr in metrics.items()]), obs
 
 
+def outside_country(place: str, keyword: str = "JAPAN"):
+    """True where the place does not contain the keyword (case-sensitive); a
+    null place never matches."""
+    return F.coalesce(~F.col(place).contains(keyword), F.lit(True))
+
+
 def keep_country_rows(df: DataFrame, place: str, keyword: str = "JAPAN") -> tuple[DataFrame, Observation]:
     """Rows whose place contains the keyword (case-sensitive). The rest are
     labelled outside the country, removed and counted in ``outside_country``."""
-    outside = F.coalesce(~F.col(place).contains(keyword), F.lit(True))
+    outside = outside_country(place, keyword)
     watched, obs = observe(df, outside_country=F.count_if(outside), rows_in=F.count(F.lit(1)))
     return watched.where(~outside), obs
 

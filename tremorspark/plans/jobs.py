@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorspark.functions import geo, text, timeparse
 from tremorspark.operators import (cleaning, distributions, filters, matching, quality, reports,
@@ -255,7 +256,10 @@ def region_from_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing rows naming the country; reports how many were set aside."""
     listing = _raw(spark, data_dir, "emsc_listing")
+    outside = listing.agg(F.count_if(cleaners.outside_country("region"))).first()[0]
+    log.info("filter_country: %s rows outside Japan removed", outside)
     kept, _ = cleaners.keep_country_rows(listing, "region")
     return kept
 
@@ -345,8 +349,7 @@ def infer_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_times_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _raw(spark, data_dir, "landed_rows")
-    return landed.parse_times_by_file(rows).select("file_path", "line_no", "parsed_time")
+    return landed.parse_times_by_file(_raw(spark, data_dir, "landed_rows"))
 
 
 def normalize_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
