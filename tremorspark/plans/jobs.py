@@ -390,7 +390,8 @@ def collect_and_clean_all(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = loading.collect_sources(_raw(spark, data_dir, "usgs_feed"),
                                     _raw(spark, data_dir, "geofon_pages"),
                                     _raw(spark, data_dir, "emsc_pages"),
-                                    _raw(spark, data_dir, "messy_reports"))
+                                    _raw(spark, data_dir, "messy_reports"),
+                                    staging_dir=f"{run}/extracted")
     added = loading.append_batch(store, batch, f"{run}/staging")
     log.info("collect_and_clean_all: %s reports added", added)
     return store.read()
