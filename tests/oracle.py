@@ -13,9 +13,9 @@ TABLES = ("quake_catalog", "usgs_feed", "geofon_pages", "emsc_pages", "emsc_list
           "geofon_listing", "messy_reports", "landed_rows")
 
 
-def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(sql: str, data_dir: str, time_zone: str = "UTC") -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):

@@ -22,3 +22,12 @@ def test_matches_statement_on_odd_rows(spark, odd_dir, name):
     job = getattr(jobs, name)
     diff = compare(job(spark, odd_dir), statements.statement(name), odd_dir)
     assert diff is None, f"{name}: {diff}"
+
+
+def test_statements_do_not_depend_on_the_session_time_zone(mid_dir):
+    from tests.oracle import duck_rows
+    for name in NAMES:
+        sql = statements.statement(name)
+        utc = sorted(duck_rows(sql, mid_dir, "UTC")[1], key=repr)
+        tokyo = sorted(duck_rows(sql, mid_dir, "Asia/Tokyo")[1], key=repr)
+        assert utc == tokyo, name

@@ -8,5 +8,5 @@ SELECT CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0
                 THEN try_cast(updated AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
                 ELSE try_cast(updated AS TIMESTAMP) END END AS updated,
        place, type, horizontalError, depthError, magError, magNst,
-       status, locationSource, magSource, fetched_at
+       status, locationSource, magSource, fetched_at AT TIME ZONE 'UTC' AS fetched_at
 FROM usgs_feed
