@@ -43,10 +43,24 @@ def rnd(c: Column | str, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
+# Exact sums work in millionths: each value is scaled to an integer number of
+# millionths and split into whole units and the remaining millionths, both
+# summed as 64-bit integers (no overflow below about 10^12 rows of values up to
+# 10^6), and combined into one decimal per group.
+SUM_SCALE = 1_000_000
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Sum a double column through decimal(18,6), so the result does not depend on
-    the order in which partitions are combined."""
-    return F.sum(_col(c).cast("decimal(18,6)"))
+    """Sum a double column exactly, to the nearest millionth of each value, as a
+    decimal(38,6). The result does not depend on the order in which partitions
+    are combined, and the per-row work is integer arithmetic (a plain decimal
+    sum would be several times slower). Values beyond 10^9 in magnitude are not
+    supported."""
+    scaled = F.rint(_col(c) * F.lit(float(SUM_SCALE))).try_cast("long")
+    whole = F.floor(scaled / F.lit(SUM_SCALE))
+    part = F.pmod(scaled, F.lit(SUM_SCALE))
+    return (F.sum(whole).cast("decimal(38,6)")
+            + F.sum(part).cast("decimal(38,0)") / F.lit(SUM_SCALE))
 
 
 def exact_mean(c: Column | str) -> Column:
