@@ -31,16 +31,32 @@ MIXED_FORMATS = ISO_FORMATS + (MONTH_NAME, MONTH_FIRST, DAY_FIRST, TWELVE_HOUR)
 
 # One fixed layout per agency listing.
 LISTING_FORMAT = "yyyy-MM-dd HH:mm:ss"
-FEED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A quick shape test per layout: text that cannot match is not handed to the
+# date parser at all, which saves the parser's failure path (it raises and
+# catches an exception per failed attempt) when several layouts are tried.
+FORMAT_SHAPES = {
+    ISO_T: r"^\d{4}-\d{2}-\d{2}T",
+    ISO_SPACE: r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}",
+    LISTING_FORMAT: r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}",
+    MONTH_NAME: r"^[A-Za-z]{3} \d",
+    MONTH_FIRST: r"^\d{1,2}/\d{1,2}/\d{4} ",
+    DAY_FIRST: r"^\d{1,2}/\d{1,2}/\d{4} ",
+    TWELVE_HOUR: r"^\d{4}-\d{2}-\d{2} \d{1,2}:\d{2} [AaPp][Mm]$",
+}
+
+
 def parse_with(c: Column | str, fmt: str) -> Column:
     """Parse with one pattern; null when the text does not match."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+    c = _col(c)
+    parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+    shape = FORMAT_SHAPES.get(fmt)
+    return parsed if shape is None else F.when(c.rlike(shape), parsed)
 
 
 def parse_first(c: Column | str, formats: Sequence[str]) -> Column:
