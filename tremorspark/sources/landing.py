@@ -11,8 +11,9 @@ breaks.
 
 The result has the landed-lines layout used by the loaders:
 ``file_path, line_no, header, cells, landed_at``, where ``line_no`` counts from
-2 (the first data line after the header), empty cells are null, and
-``landed_at`` is the file's modification time.
+2 (the first data line after the header), an empty field is null and a quoted
+empty field ("") an empty string, and ``landed_at`` is the file's
+modification time.
 """
 
 from __future__ import annotations
@@ -27,13 +28,23 @@ from tremorspark.sources.schemas import FEED_COLUMNS, RAW_FEED_SCHEMA
 
 MAX_COLUMNS = 64
 _WIDE = ", ".join(f"c{i} STRING" for i in range(MAX_COLUMNS))
+# Stand-in for a quoted empty field (""), which is an empty string, while an
+# empty field is null.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 _CSV_PARSE = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-              "ignoreTrailingWhiteSpace": "false"}
+              "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": _EMPTY_MARK}
 
 
-def _cells(line):
-    parsed = F.from_csv(line, _WIDE, _CSV_PARSE)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
+def _parsed(line):
+    """The line parsed once into a struct of ``MAX_COLUMNS`` text fields."""
+    return F.from_csv(line, _WIDE, _CSV_PARSE)
+
+
+def _fields(parsed_col: str):
+    """The parsed struct's fields as an array. The struct must be a column of
+    its own: read through many field accessors, the parse would otherwise run
+    once per accessor."""
+    return F.array(*[F.col(parsed_col)[f"c{i}"] for i in range(MAX_COLUMNS)])
 
 
 def scan_file_set(spark: SparkSession, paths: Sequence[str] | str, pattern: str = "*.csv",
@@ -68,16 +79,18 @@ def scan_landing_csv(spark: SparkSession, paths: Sequence[str] | str, pattern: s
     """Landed lines of every CSV file under ``paths``."""
     files = scan_file_set(spark, paths, pattern, recursive)
     lines = F.split(F.regexp_replace(F.col("text"), r"(\r?\n)+$", ""), r"\r?\n")
-    header = F.filter(_cells(F.element_at(lines, 1)), lambda c: c.isNotNull())
-    with_header = files.select("file_path", "landed_at", header.alias("header"), lines.alias("lines"))
+    with_header = (files.select("file_path", "landed_at", lines.alias("lines"))
+                        .withColumn("_head", _parsed(F.element_at("lines", 1)))
+                        .withColumn("header", F.filter(_fields("_head"), lambda c: c.isNotNull())))
     exploded = with_header.select(
         "file_path", "landed_at", "header",
         F.posexplode(F.slice(F.col("lines"), 2, F.greatest(F.size("lines"), F.lit(1)))).alias("pos", "line"))
-    cells = F.slice(_cells(F.col("line")), 1, F.size("header"))
-    return (exploded.where(F.col("line") != "")
-                    .select("file_path", (F.col("pos") + 2).cast("long").alias("line_no"), "header",
-                            F.transform(cells, lambda c: F.when(c != "", c)).alias("cells"),
-                            "landed_at"))
+    parsed = exploded.where(F.col("line") != "").withColumn("_row", _parsed(F.col("line")))
+    cells = F.slice(_fields("_row"), 1, F.size("header"))
+    return parsed.select("file_path", (F.col("pos") + 2).cast("long").alias("line_no"), "header",
+                         F.transform(cells, lambda c: F.when(c == _EMPTY_MARK, F.lit(""))
+                                                      .otherwise(c)).alias("cells"),
+                         "landed_at")
 
 
 def read_feed_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
