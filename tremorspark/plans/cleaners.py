@@ -3,7 +3,7 @@ hand-kept report file, each turned into its cleaned layout.
 
 Each cleaner is a chain of column expressions plus at most one aggregate (a
 distinct, or a one-row statistic for imputation), so it scales with the input
-and never moves rows to the driver. Counts the cleaners report (duplicates
+and never moves rows to the Spark driver. Counts the cleaners report (duplicates
 removed, rows outside the country) are collected with ``Observation`` while the
 result is being written, without a second pass.
 """
