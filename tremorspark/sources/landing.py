@@ -41,10 +41,11 @@ def _parsed(line):
 
 
 def _fields(parsed_col: str):
-    """The parsed struct's fields as an array. The struct must be a column of
-    its own: read through many field accessors, the parse would otherwise run
-    once per accessor."""
-    return F.array(*[F.col(parsed_col)[f"c{i}"] for i in range(MAX_COLUMNS)])
+    """The parsed struct's fields as an array, a quoted empty field as an empty
+    string. The struct must be a column of its own: read through many field
+    accessors, the parse would otherwise run once per accessor."""
+    fields = [F.col(parsed_col)[f"c{i}"] for i in range(MAX_COLUMNS)]
+    return F.array(*[F.when(f == _EMPTY_MARK, F.lit("")).otherwise(f) for f in fields])
 
 
 def scan_file_set(spark: SparkSession, paths: Sequence[str] | str, pattern: str = "*.csv",
@@ -88,9 +89,7 @@ def scan_landing_csv(spark: SparkSession, paths: Sequence[str] | str, pattern: s
     parsed = exploded.where(F.col("line") != "").withColumn("_row", _parsed(F.col("line")))
     cells = F.slice(_fields("_row"), 1, F.size("header"))
     return parsed.select("file_path", (F.col("pos") + 2).cast("long").alias("line_no"), "header",
-                         F.transform(cells, lambda c: F.when(c == _EMPTY_MARK, F.lit(""))
-                                                      .otherwise(c)).alias("cells"),
-                         "landed_at")
+                         cells.alias("cells"), "landed_at")
 
 
 def read_feed_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
