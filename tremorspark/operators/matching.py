@@ -23,6 +23,9 @@ from tremorspark.functions.text import fold
 from tremorspark.operators.grouping import group_folded
 from tremorspark.operators.reports import OUTLIER_BOUNDS
 
+# Seconds are counted from this zoneless instant, so no session time zone is involved.
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
 # Forward half of the 3 x 3 neighbourhood in (time bucket, latitude band).
 _FORWARD_NEIGHBOURS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -41,7 +44,8 @@ def cross_agency_match(cat: DataFrame, max_seconds: int = 60, max_km: float = 10
     base = (cat.where(F.col("time").isNotNull() & F.col("latitude").isNotNull()
                       & F.col("longitude").isNotNull())
                .select("id", "source", "time", "latitude", "longitude",
-                       F.unix_seconds(F.col("time").cast("timestamp")).alias("t")))
+                       F.timestamp_diff("SECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"),
+                                        F.col("time")).alias("t")))
     cells = base.select("*",
                         F.floor(F.col("t") / F.lit(max_seconds)).alias("bucket"),
                         F.floor(F.col("latitude") / F.lit(band)).alias("band"))
