@@ -53,3 +53,17 @@ def test_pairs_match_brute_force(spark):
     by_pair = {(r["id_a"], r["id_b"]): r for r in got}
     assert by_pair[(1001, 1002)]["time_diff_s"] == 60
     assert by_pair[(1001, 1003)]["distance_km"] == pytest.approx(100.0, abs=0.01)
+
+
+def test_pairs_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from tremorspark.sources.tables import catalog
+    cat = catalog(spark, small_dir)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted(tuple(r) for r in matching.cross_agency_match(cat).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
