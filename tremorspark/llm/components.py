@@ -1,0 +1,41 @@
+"""Connected components of an edge table, without bringing edges to one place."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame, folder: str) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for each node of ``edges`` (a, b).
+
+    Each round links every node to the smallest neighbour it knows of: first its
+    larger neighbours, then its smaller ones. The edges become stars within a number
+    of rounds that grows with the logarithm of the longest path. Each round is a
+    table in ``folder``, so a lost executor never costs more than one round.
+    """
+    spark = edges.sparkSession
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def ordered(a, b):
+        return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
+
+    now = stored(edges.where("a != b").select(*ordered(F.col("a"), F.col("b"))).distinct(), "edges-0")
+    state, number = None, 0
+    while True:
+        figures = now.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if figures == state:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        state, number = figures, number + 1
+        both = now.union(now.select("b", "a"))
+        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("k"), F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(smallest, F.col("a") == F.col("k")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = stored(large.distinct(), f"large-{number}")
+        smallest = large.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "k")
+        small = large.join(smallest, F.col("a") == F.col("k")).select(*ordered(F.col("b"), F.col("m"))) \
+            .union(smallest.select("k", "m"))
+        now = stored(small.where("a != b").distinct(), f"edges-{number}")
