@@ -135,9 +135,9 @@ def _links_within(units: np.ndarray, sides: np.ndarray, ids: np.ndarray, sets: l
     tokens = np.concatenate(sets) ^ mixed(units.astype(np.uint64))[owner]
     order = np.argsort(tokens, kind="stable")
     tokens, owner = tokens[order], owner[order]
-    while True:  # drop sets that share too little with the union of the others
+    while len(tokens):  # drop sets that share too little with the union of the others
         same = tokens[1:] == tokens[:-1]
-        common = np.append(same, False) | np.insert(same, 0, False)
+        common = np.append(same, False) | np.append(False, same)
         tokens, owner = tokens[common], owner[common]
         enough = np.bincount(owner, minlength=len(sets)) >= _least(sizes, percent)
         if not (keep & ~enough).any():
