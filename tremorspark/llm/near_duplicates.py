@@ -226,14 +226,16 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     joined = stored(joined, "matrix")
 
     # Large groups are cut into blocks; every pair of blocks is a unit.
-    blocks = joined.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).withColumnRenamed("group", "g")
+    blocks = joined.groupBy("group").agg(F.count("*").alias("sets")).where("sets > 1").select(
+        F.col("group").alias("g"), F.ceil(F.col("sets") / BLOCK).cast("int").alias("blocks"))
     placed = joined.join(blocks, F.col("group") == F.col("g")).withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
     placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select("set", F.xxhash64("group", F.least("block", "with"), F.greatest("block", "with")).alias("unit"),
                            F.when(F.col("block") == F.col("with"), 2).when(F.col("block") < F.col("with"), 0).otherwise(1).alias("side"))
     first_of = own.groupBy("set").agg(F.min("key").alias("first"))
     places = placed.join(first_of, "set").groupBy("first", "set").agg(F.collect_list(F.struct("unit", "side")).alias("places"))
-    members = rows.join(places, F.col("key") == F.col("first"))
+    # This table grows with the corpus, so it is never sent whole to every task.
+    members = rows.join(places.hint("merge"), F.col("key") == F.col("first"))
     members = members.select(F.explode("places").alias("place"), "set", "text").select("place.unit", "place.side", "set", "text")
     members = members.repartition("unit").sortWithinPartitions("unit")
     links = stored(_compare(members, width, percent), "links")
