@@ -1,16 +1,20 @@
-"""Joins with a small per-key table: the salted path returns what the broadcast
-path returns, hot and null keys included."""
+"""Joins with a table of one row per key match null keys and read nothing from memory."""
 
-from tremorspark.operators.joins import join_small
+import uuid
 
+from tremorspark.operators.joins import join_per_key
 
-def test_salted_join_matches_broadcast(spark):
-    big = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), (None, 2), ("none", 3)],
-                                "k string, v int")
+
+def test_null_keys_match(spark):
+    big = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), (None, 2), ("none", 3)], "k string, v int")
     small = spark.createDataFrame([("hot", 10), ("cold", 20), (None, 30)], "k string, w int")
-    broadcast = sorted((tuple(r) for r in join_small(big, small, ["k"]).collect()), key=repr)
-    salted = sorted((tuple(r) for r in join_small(big, small, ["k"], max_rows=0, salt_buckets=7).collect()), key=repr)
-    assert broadcast == salted
-    assert len(broadcast) == 302
-    left = join_small(big, small, ["k"], how="left", max_rows=0, salt_buckets=3)
-    assert left.count() == 303
+    assert join_per_key(big, small, ["k"]).count() == 302
+    assert join_per_key(big, small, ["k"], how="left").count() == 303
+
+
+def test_rows_that_land_between_two_reads_are_joined(spark):
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/{uuid.uuid4().hex}"
+    for file, rows in (("a", 3), ("b", 5)):
+        spark.createDataFrame([(file, i) for i in range(rows)], "f string, n int").write.mode("append").parquet(folder)
+        lines = spark.read.parquet(folder)
+        assert join_per_key(lines, lines.groupBy("f").count(), ["f"]).count() == lines.count()

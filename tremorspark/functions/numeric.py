@@ -43,24 +43,27 @@ def rnd(c: Column | str, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
-# Exact sums work in millionths: each value is scaled to an integer number of
-# millionths and split into whole units and the remaining millionths, both
-# summed as 64-bit integers (no overflow below about 10^12 rows of values up to
-# 10^6), and combined into one decimal per group.
+# Exact sums work in millionths: a value's nearest number of millionths is split into
+# whole units and the remaining millionths, both summed as 64-bit integers. What is
+# left of the value, 0 for all with up to six decimals, is summed as it is; for values
+# too large for the integers that is the whole value.
 SUM_SCALE = 1_000_000
+SUM_LIMIT = 1e9
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum a double column exactly, to the nearest millionth of each value, as a
-    decimal(38,6). The result does not depend on the order in which partitions
-    are combined, and the per-row work is integer arithmetic (a plain decimal
-    sum would be several times slower). Values beyond 10^9 in magnitude are not
-    supported."""
-    scaled = F.rint(_col(c) * F.lit(float(SUM_SCALE))).try_cast("long")
+def exact_sum(c: Column | str, times: Column | None = None) -> Column:
+    """Sum of a double column, each value counted ``times`` times; null when there is none.
+
+    Values with up to six decimals are summed exactly, so the result does not depend
+    on the order in which partitions are combined. All others count in full."""
+    c = _col(c)
+    times = F.lit(1) if times is None else times
+    scaled = F.when(F.abs(c) < SUM_LIMIT, F.rint(c * F.lit(float(SUM_SCALE)))).otherwise(F.lit(0.0)).cast("long")
     whole = F.floor(scaled / F.lit(SUM_SCALE))
     part = F.pmod(scaled, F.lit(SUM_SCALE))
-    return (F.sum(whole).cast("decimal(38,6)")
-            + F.sum(part).cast("decimal(38,0)") / F.lit(SUM_SCALE))
+    exact = (F.sum(whole * times).cast("decimal(38,6)")
+             + F.sum(part * times).cast("decimal(38,0)") / F.lit(SUM_SCALE))
+    return exact.cast("double") + F.sum((c - scaled / F.lit(float(SUM_SCALE))) * times)
 
 
 def exact_mean(c: Column | str) -> Column:

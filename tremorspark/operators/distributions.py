@@ -54,16 +54,22 @@ def density_matrix(spark: SparkSession, cat: DataFrame) -> DataFrame:
 MAX_RING_KM = 20050.0
 
 
+def _ring_name(ring: int) -> str:
+    return "km_below_0" if ring < 0 else f"km_beyond_{MAX_RING_KM:.0f}" if ring > MAX_RING_KM else f"km_{ring}"
+
+
 def distance_strip(cat: DataFrame, width_km: float = 50.0) -> DataFrame:
     """One row of report counts with one column per distance ring present,
-    named ``km_<ring start>``, in ring order."""
+    named ``km_<ring start>``, in ring order. Reports at impossible distances are
+    counted in ``km_below_0`` and ``km_beyond_20050``."""
     rings = (cat.where(F.col("dist_to_Tokyo").isNotNull())
-                .select(distance_ring("dist_to_Tokyo", width_km).cast("long").alias("ring"))
-                .where((F.col("ring") >= 0) & (F.col("ring") <= MAX_RING_KM))
+                .select(distance_ring("dist_to_Tokyo", width_km).alias("ring"))
+                .select(F.when(F.col("ring") < 0, -1).when(F.col("ring") > MAX_RING_KM, int(MAX_RING_KM) + 1)
+                         .otherwise(F.col("ring").try_cast("long")).cast("long").alias("ring"))
                 .groupBy("ring").agg(F.count(F.lit(1)).alias("n")))
     present = sorted(r["ring"] for r in rings.select("ring").collect())
     if not present:
         return rings.limit(0).select(F.lit(None).cast("long").alias("km_none"))
     wide = rings.groupBy().pivot("ring", present).agg(F.first("n"))
-    return wide.select(*[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(f"km_{v}")
+    return wide.select(*[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(_ring_name(v))
                          for v in present])

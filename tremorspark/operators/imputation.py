@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorspark.functions.numeric import SUM_SCALE
+from tremorspark.functions.numeric import exact_sum
 
 _C, _V, _N = "_column", "_value", "_count"
 
@@ -35,12 +35,8 @@ def column_statistics_row(df: DataFrame, mean_cols: Sequence[str], median_cols:
     def at(pos):
         return F.max(F.when((start <= pos) & (pos < F.col("_cum")), F.col(_V)))
 
-    scaled = F.rint(F.col(_V) * F.lit(float(SUM_SCALE))).try_cast("long")
-    exact_total = (F.sum(F.floor(scaled / F.lit(SUM_SCALE)) * F.col(_N)).cast("decimal(38,6)")
-                   + F.sum(F.pmod(scaled, F.lit(SUM_SCALE)) * F.col(_N)).cast("decimal(38,0)")
-                   / F.lit(SUM_SCALE))
     per_col = vc.groupBy(_C).agg(
-        (exact_total.cast("double") / F.sum(_N).cast("double")).alias("_mean"),
+        (exact_sum(_V, F.col(_N)) / F.sum(_N).cast("double")).alias("_mean"),
         at(F.floor(h)).alias("_lo"), at(F.ceil(h)).alias("_hi"), F.max("_total").alias("_total"))
     h2 = (F.col("_total") - 1) * F.lit(0.5)
     per_col = per_col.withColumn(

@@ -1,57 +1,21 @@
-"""Joining event rows with a small per-key table (per layout, per group).
-
-Such keys are few and can be very hot: most landed lines share one of a handful
-of headers, and one source may hold a third of the catalog. A shuffle join would
-send every row of a hot key to one task. So the small side is measured first:
-below ``max_rows`` it is broadcast and the event rows never move; above it, the
-join is salted, each event row going to one of ``salt_buckets`` sub-keys picked
-by a hash of the row, and the small side being copied to every sub-key.
-"""
+"""Joining event rows with a table that has one row per key (per layout, file or group)."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 100_000
-SALT_BUCKETS = 64
-
-# Small tables kept in memory by ``join_small``, released by ``release_small_tables``.
-_KEPT: list[DataFrame] = []
-
-
-def release_small_tables() -> None:
-    """Drop the small per-key tables kept in memory by earlier joins (call it
-    once the jobs using them have run, e.g. after each streaming micro-batch)."""
-    while _KEPT:
-        _KEPT.pop().unpersist()
-
 
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """``big`` joined with the per-key table ``small`` on the ``on`` columns, a
-    null key matching a null key.
+def join_per_key(big: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``big`` joined with ``per_key`` on the ``on`` columns, a null key matching a null key.
 
-    ``small`` is kept in memory once computed, so measuring it does not compute
-    it twice. The salt is a hash of the row's own values, so a recomputed task
-    (after an executor is lost) sends every row to the same sub-key again.
+    Nothing is kept or measured here, so both sides always come from the same state
+    of their files. Adaptive execution sends the per-key table to every task when it
+    turns out small, and splits the partitions of hot keys when it does not.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    _KEPT.append(small)
-    right = small.select(*[F.col(k).alias(f"_r_{k}") for k in on],
-                         *[c for c in small.columns if c not in on])
+    right = per_key.select(*[F.col(k).alias(f"_r_{k}") for k in on],
+                           *[c for c in per_key.columns if c not in on])
     cond = [big[k].eqNullSafe(right[f"_r_{k}"]) for k in on]
-    if small.count() <= max_rows:
-        joined = big.join(F.broadcast(right), cond, how)
-    else:
-        salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
-                                                    F.lit(salt_buckets)))
-        salted_right = right.withColumn("_r_salt",
-                                        F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        cond = [salted_big[k].eqNullSafe(salted_right[f"_r_{k}"]) for k in on]
-        joined = salted_big.join(salted_right, [*cond, salted_big["_salt"] == salted_right["_r_salt"]], how)
-        joined = joined.drop("_salt", "_r_salt")
-    return joined.drop(*[f"_r_{k}" for k in on])
+    return big.join(right, cond, how).drop(*[f"_r_{k}" for k in on])

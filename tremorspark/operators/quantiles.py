@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorspark.operators.joins import join_small
+from tremorspark.operators.joins import join_per_key
 
 _V, _N, _CUM, _TOTAL = "_value", "_count", "_cum_end", "_total"
 
@@ -128,7 +128,7 @@ def histogram(df: DataFrame, value: str, groups: Sequence[str], bins: int) -> Da
                   .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))))
     # Per-group bounds: broadcast when small, salted otherwise, so a hot group
     # never lands in one task.
-    located = join_small(vals, bounds, groups) if groups else vals.crossJoin(F.broadcast(bounds))
+    located = join_per_key(vals, bounds, groups) if groups else vals.crossJoin(F.broadcast(bounds))
     lo, w, v = F.col("_lo"), F.col("_w"), F.col(_V)
 
     def edge(k: Column) -> Column:
@@ -139,7 +139,7 @@ def histogram(df: DataFrame, value: str, groups: Sequence[str], bins: int) -> Da
               .when((guess < bins - 1) & (v >= edge(guess + 1)), guess + 1)
               .otherwise(guess))
     counts = located.groupBy(*groups, exact.alias("bin")).agg(F.count(F.lit(1)).alias("quake_count"))
-    all_bins = bounds.select(*groups, "_lo", "_hi", "_w",
+    all_bins = bounds.where(F.col("_lo").isNotNull()).select(*groups, "_lo", "_hi", "_w",
                              F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     b = F.col("bin")
     return (join_groups(all_bins, counts, groups, "left", extra=["bin"])

@@ -331,11 +331,11 @@ def reconcile_geofon_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.profile_table(_raw(spark, data_dir, "messy_reports"))
+    return quality.profile_table(spark.read.parquet(table_path(data_dir, "messy_reports")))
 
 
 def validate_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_integrity(_catalog(spark, data_dir))
+    return quality.validate_integrity(spark.read.parquet(table_path(data_dir, "quake_catalog")))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,9 +446,12 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     utc_session(spark)
     run = run_dir(spark, "incremental_ingest")
     store = _working_catalog(spark, data_dir, run)
+    landed = table_path(data_dir, "landed_rows")
+    spark.read.parquet(landed)  # a stream over a missing table would wait without an error
+    # As a pattern the path may be one file or a folder of part files.
     query = ingest.start_incremental_ingest(
-        spark, data_dir, store, checkpoint_location=f"{run}/checkpoint",
-        staging_root=f"{run}/staging", file_glob="landed_rows.parquet")
+        spark, landed[:-1] + f"[{landed[-1]}]", store, checkpoint_location=f"{run}/checkpoint",
+        staging_root=f"{run}/staging")
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"incremental ingest failed: {query.exception()}")

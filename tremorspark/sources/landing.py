@@ -20,32 +20,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorspark.sources.schemas import FEED_COLUMNS, RAW_FEED_SCHEMA
 
-MAX_COLUMNS = 64
-_WIDE = ", ".join(f"c{i} STRING" for i in range(MAX_COLUMNS))
-# Stand-in for a quoted empty field (""), which is an empty string, while an
-# empty field is null.
-_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
-_CSV_PARSE = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-              "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": _EMPTY_MARK}
+# One field after its comma: quoted, with doubled quotes inside, or plain.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
-def _parsed(line):
-    """The line parsed once into a struct of ``MAX_COLUMNS`` text fields."""
-    return F.from_csv(line, _WIDE, _CSV_PARSE)
-
-
-def _fields(parsed_col: str):
-    """The parsed struct's fields as an array, a quoted empty field as an empty
-    string. The struct must be a column of its own: read through many field
-    accessors, the parse would otherwise run once per accessor."""
-    fields = [F.col(parsed_col)[f"c{i}"] for i in range(MAX_COLUMNS)]
-    return F.array(*[F.when(f == _EMPTY_MARK, F.lit("")).otherwise(f) for f in fields])
+def _fields(line: Column) -> Column:
+    """All fields of a CSV line; an empty field is null, a quoted empty one an empty string."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.transform(found, lambda f: F.when(f == "", F.lit(None)).when(
+        f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def scan_file_set(spark: SparkSession, paths: Sequence[str] | str, pattern: str = "*.csv",
@@ -80,14 +69,13 @@ def scan_landing_csv(spark: SparkSession, paths: Sequence[str] | str, pattern: s
     """Landed lines of every CSV file under ``paths``."""
     files = scan_file_set(spark, paths, pattern, recursive)
     lines = F.split(F.regexp_replace(F.col("text"), r"(\r?\n)+$", ""), r"\r?\n")
-    with_header = (files.select("file_path", "landed_at", lines.alias("lines"))
-                        .withColumn("_head", _parsed(F.element_at("lines", 1)))
-                        .withColumn("header", F.filter(_fields("_head"), lambda c: c.isNotNull())))
-    exploded = with_header.select(
-        "file_path", "landed_at", "header",
+    # An unnamed column keeps its place under an empty name.
+    header = F.transform(_fields(F.element_at("lines", 1)), lambda name: F.coalesce(name, F.lit("")))
+    exploded = files.select("file_path", "landed_at", lines.alias("lines")).select(
+        "file_path", "landed_at", header.alias("header"),
         F.posexplode(F.slice(F.col("lines"), 2, F.greatest(F.size("lines"), F.lit(1)))).alias("pos", "line"))
-    parsed = exploded.where(F.col("line") != "").withColumn("_row", _parsed(F.col("line")))
-    cells = F.slice(_fields("_row"), 1, F.size("header"))
+    parsed = exploded.where(F.col("line") != "").withColumn("_row", _fields(F.col("line")))
+    cells = F.transform("header", lambda _, i: F.get(F.col("_row"), i))
     return parsed.select("file_path", (F.col("pos") + 2).cast("long").alias("line_no"), "header",
                          cells.alias("cells"), "landed_at")
 
