@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorspark.session import run_dir
+
 BLOCK_ROWS = 20_000
 
 
@@ -100,9 +102,12 @@ def pack(docs: DataFrame, size: Column, source: Column, cluster: Column, key: st
     """Pieces of documents and their places: ``key``, ``piece`` (from 0), ``begin`` (in
     the document), ``length``, ``sequence`` and ``offset`` (in the sequence)."""
     rows = docs.select(F.col(f"`{key}`").alias("key"), size.cast("long").alias("size"), source.cast("string").alias("source"),
-                       cluster.cast("string").alias("cluster")).where("size > 0")
+                       cluster.cast("string").alias("cluster"))
+    # Sizes may be costly to compute, so they are computed once.
+    folder = run_dir(docs.sparkSession, "packing")
+    rows.write.parquet(f"{folder}/sizes")
+    rows = docs.sparkSession.read.parquet(f"{folder}/sizes").where("size > 0")
     blocks = max(1, -(-rows.count() // BLOCK_ROWS))
-    # Copies of one row share a key; the running number keeps them from sharing a block.
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "cluster", "size"), F.lit(blocks)).cast("int"))
     key_type = rows.schema["key"].dataType.simpleString()
 
