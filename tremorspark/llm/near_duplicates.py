@@ -39,7 +39,7 @@ from tremorspark.session import run_dir
 
 COUNTER_BITS = 22  # the frequency table has 2 ** 22 counters
 CHUNK_BITS = 16
-SHARED = 4  # first shingles that linked documents must share, as far as their sets allow
+SHARED = 10  # first shingles that linked documents must share, as far as their sets allow
 BLOCK = 1024  # sets of a group that are compared at a time with those of another block
 
 
