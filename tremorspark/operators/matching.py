@@ -1,89 +1,171 @@
-"""Pairing reports of one quake across agencies, and ranking regions by risk.
-
-Pairs are found with an equi-join on coarse cells instead of comparing every
-report with every other: a report's cell is (time bucket of the time limit's
-width, latitude band wide enough to hold the distance limit). Two reports within
-the limits always sit in the same or in neighbouring cells, so each report is
-joined with five neighbour cells (the forward half of the 3 x 3 block), which
-finds every qualifying pair exactly once, before the exact time and
-great-circle checks. The join is on cell keys, so it shuffles by cell and
-adaptive execution can split any cell that turns out large.
+"""Pairing reports of one quake across agencies, joining them into quakes, comparing
+the agencies, and ranking regions by risk.
+
+Pairs are found with an equi-join on cells of time, latitude and longitude instead of
+comparing every report with every other. Each report lies in one cell, and looks for
+partners in all cells that its limits reach; cells are wider than the limits, so these
+are few. Longitude cells are counted around the globe per latitude band, so that they
+keep their width in km and the date line needs no special care. The join is on cell
+keys, so it shuffles by cell and adaptive execution can split any cell that turns out
+large.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorspark.functions.geo import EARTH_RADIUS_KM, TOKYO, haversine_km
-from tremorspark.functions.numeric import rnd
+from tremorspark.functions.numeric import exact_mean, ratio, rnd
 from tremorspark.functions.text import fold
+from tremorspark.operators.components import connected_components
 from tremorspark.operators.grouping import group_folded
 from tremorspark.operators.reports import OUTLIER_BOUNDS
 
 # Seconds are counted from this zoneless instant, so no session time zone is involved.
 EPOCH_TEXT = "1970-01-01 00:00:00"
 
-# Forward half of the 3 x 3 neighbourhood in (time bucket, latitude band).
-_FORWARD_NEIGHBOURS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
-
-
-def _band_degrees(max_km: float) -> float:
-    """Latitude band width (degrees) that no pair within ``max_km`` can skip:
-    along a meridian, ``max_km`` spans max_km / (R * pi / 180) degrees."""
-    return max_km / (EARTH_RADIUS_KM * math.pi / 180.0) * 1.001
+# A cell's extent in time and space, as a multiple of the limits.
+CELL_LIMITS = 3
+
+
+def _longitude_cells(band, band_degrees: float, cell_km: float):
+    """How many longitude cells a latitude band has."""
+    middle = F.radians((band + 0.5) * F.lit(band_degrees))
+    return F.greatest(F.floor(F.cos(middle) * F.lit(2 * math.pi * EARTH_RADIUS_KM / cell_km)), F.lit(1))
+
+
+def pair_reports(cat: DataFrame, max_seconds: int = 60, max_km: float = 100.0, carry: Sequence[str] = ()) -> DataFrame:
+    """Pairs of reports from different sources (ignoring case) within ``max_seconds``
+    and ``max_km`` of each other: structs ``a`` and ``b`` (a.id < b.id) with id, source
+    and the ``carry`` columns, the time gap in seconds and the distance in km (2 decimals).
+
+    Reports without a source, time or position have no partner."""
+    reach = math.degrees(max_km / EARTH_RADIUS_KM) * 1.001
+    band_degrees, cell_seconds = reach * CELL_LIMITS, max_seconds * CELL_LIMITS or 1
+    lat, lon, t = F.col("lat"), F.col("lon"), F.col("t")
+    base = (cat.where(F.col("time").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+               .select(F.struct("id", "source", *carry).alias("report"),
+                       F.timestamp_diff("SECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), F.col("time")).alias("t"),
+                       F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))
+
+    def cell(value, size):
+        return F.floor(value / F.lit(size)).cast("long")
+
+    def around(longitude, cells):
+        return F.floor(longitude / F.lit(360.0) * cells).cast("long")
+
+    placed = base.withColumns({"bucket": cell(t, cell_seconds), "band": cell(lat, band_degrees)})
+    cells = _longitude_cells(F.col("band"), band_degrees, max_km * CELL_LIMITS)
+    placed = placed.select("bucket", "band", F.pmod(around(lon, cells), cells).alias("slot"),
+                           *[F.col(c).alias(f"{c}_b") for c in ("report", "t", "lat", "lon")])
+
+    # The widest longitude gap within reach; near a pole it is the whole circle.
+    sine = F.lit(math.sin(math.radians(min(reach, 90.0)))) / F.cos(F.radians(lat))
+    width = F.when(F.abs(lat) + reach < 90.0, F.degrees(F.asin(sine)) * 1.001).otherwise(F.lit(180.0))
+    probe = base.withColumns({
+        "width": width,
+        "bucket": F.explode(F.sequence(cell(t - max_seconds, cell_seconds), cell(t + max_seconds, cell_seconds)))})
+    probe = probe.withColumn("band", F.explode(F.sequence(cell(lat - reach, band_degrees), cell(lat + reach, band_degrees))))
+    probe = probe.withColumn("cells", cells)
+    first, last = around(lon - F.col("width"), F.col("cells")), around(lon + F.col("width"), F.col("cells"))
+    probe = probe.withColumn("slot", F.explode(F.sequence(first, F.least(last, first + F.col("cells") - 1))))
+    probe = probe.withColumn("slot", F.pmod("slot", "cells")).drop("width", "cells")
+
+    near = probe.join(placed, ["bucket", "band", "slot"]).where(
+        (F.col("report.id") < F.col("report_b.id")) & (F.abs(t - F.col("t_b")) <= max_seconds)
+        & (F.col("report.source") != F.col("report_b.source")))
+    near = near.withColumn("km", haversine_km(lat, lon, F.col("lat_b"), F.col("lon_b"))).where(F.col("km") <= max_km)
+    return near.where(fold("report.source") != fold("report_b.source")).select(
+        F.col("report").alias("a"), F.col("report_b").alias("b"),
+        F.abs(t - F.col("t_b")).cast("long").alias("time_diff_s"), rnd(F.col("km"), 2).alias("distance_km"))
 
 
 def cross_agency_match(cat: DataFrame, max_seconds: int = 60, max_km: float = 100.0) -> DataFrame:
-    """Pairs (id_a < id_b) of reports from different sources (ignoring case)
-    within ``max_seconds`` and ``max_km`` of each other, with the time gap in
-    seconds and the distance in km (2 decimals)."""
-    band = _band_degrees(max_km)
-    base = (cat.where(F.col("time").isNotNull() & F.col("latitude").isNotNull()
-                      & F.col("longitude").isNotNull())
-               .select("id", "source", "time", "latitude", "longitude",
-                       F.timestamp_diff("SECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"),
-                                        F.col("time")).alias("t")))
-    cells = base.select("*",
-                        F.floor(F.col("t") / F.lit(max_seconds)).alias("bucket"),
-                        F.floor(F.col("latitude") / F.lit(band)).alias("band"))
-    offsets = F.array(*[F.struct(F.lit(dt).alias("dt"), F.lit(db).alias("db"))
-                        for dt, db in _FORWARD_NEIGHBOURS])
-    probe = (cells.select("*", F.inline(offsets))
-                  .select(*[F.col(c).alias(f"{c}_l") for c in ("id", "source", "time", "latitude",
-                                                               "longitude", "t")],
-                          (F.col("bucket") + F.col("dt")).alias("bucket"),
-                          (F.col("band") + F.col("db")).alias("band"),
-                          ((F.col("dt") == 0) & (F.col("db") == 0)).alias("same_cell")))
-    build = cells.select(*[F.col(c).alias(f"{c}_r") for c in ("id", "source", "time", "latitude",
-                                                              "longitude", "t")],
-                         "bucket", "band")
-    joined = probe.join(build, ["bucket", "band"])
-    candidates = joined.where(
-        (~F.col("same_cell") | (F.col("id_l") < F.col("id_r")))
-        & (F.col("id_l") != F.col("id_r"))
-        & (fold("source_l") != fold("source_r"))
-        & (F.abs(F.col("t_l") - F.col("t_r")) <= max_seconds))
-    first = F.col("id_l") < F.col("id_r")
-
-    def pick(name: str, a_side: bool):
-        left, right = F.col(f"{name}_l"), F.col(f"{name}_r")
-        return F.when(first, left if a_side else right).otherwise(right if a_side else left)
-
-    pairs = candidates.select(
-        pick("id", True).alias("id_a"), pick("id", False).alias("id_b"),
-        pick("source", True).alias("source_a"), pick("source", False).alias("source_b"),
-        pick("t", True).alias("t_a"), pick("t", False).alias("t_b"),
-        pick("latitude", True).alias("lat_a"), pick("latitude", False).alias("lat_b"),
-        pick("longitude", True).alias("lon_a"), pick("longitude", False).alias("lon_b"))
-    dist = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
-    return (pairs.withColumn("_d", dist)
-                 .where(F.col("_d") <= max_km)
-                 .select("id_a", "id_b", "source_a", "source_b",
-                         F.abs(F.col("t_b") - F.col("t_a")).cast("long").alias("time_diff_s"),
-                         rnd(F.col("_d"), 2).alias("distance_km")))
+    """The pairs of ``pair_reports`` as ids and sources, with time gap and distance."""
+    return pair_reports(cat, max_seconds, max_km).select(
+        F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
+        F.col("a.source").alias("source_a"), F.col("b.source").alias("source_b"), "time_diff_s", "distance_km")
+
+
+# Whose values describe a quake: the order of sources for quakes with a magnitude of at
+# least 5, and for all others. Any other source comes last.
+STRONG_QUAKE = 5.0
+STRONG_ORDER = ("DATASET", "EMSC", "USGS", "GEOFON")
+OTHER_ORDER = ("EMSC", "DATASET", "USGS", "GEOFON")
+
+
+def quake_events(cat: DataFrame, folder: str, max_seconds: int = 60, max_km: float = 100.0) -> DataFrame:
+    """One row per quake: reports joined by pairs, or chains of pairs, are one quake.
+
+    ``event_id`` is the quake's smallest report id; the values come from the report of
+    the preferred source, the smallest id among equals. Reports need distinct ids.
+    Working tables go to ``folder``."""
+    pairs = cross_agency_match(cat, max_seconds, max_km).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    quakes = connected_components(pairs, folder)
+    reports = cat.join(quakes, F.col("id") == F.col("node"), "left").withColumn("event_id", F.coalesce("component", "id"))
+    copied = ("source", "time", "latitude", "longitude", "depth", "magnitude", "region")
+
+    def preferred(order: Sequence[str]):
+        place = F.array_position(F.array(*[F.lit(s) for s in order]), F.upper("source"))
+        rank = F.when(place > 0, place).otherwise(len(order) + 1)
+        return F.min(F.struct(rank.alias("rank"), F.col("id").alias("report_id"), *copied))
+
+    grouped = reports.groupBy("event_id").agg(
+        F.max("magnitude").alias("largest"), preferred(STRONG_ORDER).alias("strong"), preferred(OTHER_ORDER).alias("other"),
+        F.count("*").alias("report_count"), F.size(F.collect_set(F.upper("source"))).cast("long").alias("agency_count"))
+    chosen = grouped.withColumn("best", F.when(F.col("largest") >= STRONG_QUAKE, F.col("strong")).otherwise(F.col("other")))
+    return chosen.select("event_id", "best.report_id", *[f"best.{c}" for c in copied], "report_count", "agency_count")
+
+
+def _source_pairs(cat: DataFrame) -> DataFrame:
+    """Every ordered pair of different sources with the first one's reports; sources in upper case."""
+    counts = cat.where("source is not null").groupBy(F.upper("source").alias("source")).agg(F.count("*").alias("reports"))
+    everyone = counts.agg(F.collect_list("source").alias("everyone"))  # one row: the agencies
+    return counts.join(F.broadcast(everyone)).select(
+        "source", "reports", F.explode(F.array_remove("everyone", F.col("source"))).alias("other_source"))
+
+
+def source_agreement(cat: DataFrame, max_seconds: int = 60, max_km: float = 100.0) -> DataFrame:
+    """Per ordered pair of sources: how many reports of the first have a partner from
+    the other, and the means of both sides' values over their pairs."""
+    pairs = pair_reports(cat, max_seconds, max_km, carry=("magnitude", "depth"))
+    both = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("own"), F.col("b").alias("other")),
+                                         F.struct(F.col("b").alias("own"), F.col("a").alias("other")))),
+                        "time_diff_s", "distance_km")
+
+    def mean_of(side: str, value: str):
+        return exact_mean(F.when(F.col(f"own.{value}").isNotNull() & F.col(f"other.{value}").isNotNull(), F.col(f"{side}.{value}")))
+
+    shared = both.groupBy(F.upper("own.source").alias("_source"), F.upper("other.source").alias("_other")).agg(
+        F.count_distinct("own.id").alias("matched"), F.count("*").alias("pairs"),
+        mean_of("own", "magnitude").alias("magnitude"), mean_of("other", "magnitude").alias("other_magnitude"),
+        mean_of("own", "depth").alias("depth"), mean_of("other", "depth").alias("other_depth"),
+        exact_mean("distance_km").alias("distance_km"), exact_mean(F.col("time_diff_s").cast("double")).alias("time_diff_s"))
+    matched = F.coalesce("matched", F.lit(0))
+    return _source_pairs(cat).join(
+        shared, (F.col("source") == F.col("_source")) & (F.col("other_source") == F.col("_other")), "left").select(
+        "source", "other_source", "reports", matched.alias("matched"), ratio(matched, F.col("reports")).alias("matched_share"),
+        F.coalesce("pairs", F.lit(0)).alias("pairs"), "magnitude", "other_magnitude", "depth", "other_depth",
+        "distance_km", "time_diff_s")
+
+
+def catalog_gaps(cat: DataFrame) -> DataFrame:
+    """Days and 0.1-degree cells in which ``source`` has reports and ``missing_source``
+    has none. Reports without a source, time or position count nowhere."""
+    sources = cat.where("source is not null").select(F.upper("source").alias("s")).distinct()
+    everyone = sources.agg(F.collect_list("s").alias("everyone"))  # one row: the agencies
+    counts = cat.where("source is not null and time is not null and latitude is not null and longitude is not null").groupBy(
+        F.to_date("time").alias("day"), rnd("latitude", 1).alias("lat"), rnd("longitude", 1).alias("lon"),
+        F.upper("source").alias("source")).agg(F.count("*").alias("report_count"))
+    cells = counts.groupBy("day", "lat", "lon").agg(F.collect_list(F.struct("source", "report_count")).alias("present"))
+    missing = F.array_except("everyone", "present.source")
+    return (cells.join(F.broadcast(everyone)).withColumn("missing_source", F.explode(missing))
+                 .select("day", "lat", "lon", "missing_source", F.inline("present"))
+                 .select("day", "lat", "lon", "source", "missing_source", "report_count"))
 
 
 # Risk near Tokyo: a report's weight grows tenfold for every two magnitude

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tremorspark.functions import classify, geo, text, timeparse
-from tremorspark.functions.numeric import plain_decimal
+from tremorspark.functions.numeric import exact_mean, plain_decimal
 from tremorspark.operators import cleaning, imputation
 from tremorspark.sources import schemas as S
 
@@ -79,10 +79,9 @@ def clean_usgs(raw: DataFrame) -> DataFrame:
 GEOFON_KEYS = ("DateTime_UTC", "Magnitude", "Place")
 
 
-def clean_geofon(listing: DataFrame) -> DataFrame:
-    """Typed listing without rows missing time, magnitude or place; missing
-    depths take the median depth; month, class, region, source and distance."""
-    typed = listing.select(
+def type_geofon(listing: DataFrame) -> DataFrame:
+    """The listing with numbers and times typed; unreadable text becomes null."""
+    return listing.select(
         plain_decimal("Magnitude").alias("Magnitude"),
         F.col("Region").alias("Place"),
         timeparse.parse_with("DateTime_UTC", timeparse.LISTING_FORMAT).alias("DateTime_UTC"),
@@ -90,7 +89,12 @@ def clean_geofon(listing: DataFrame) -> DataFrame:
         plain_decimal("Latitude").alias("Latitude"),
         plain_decimal("Longitude").alias("Longitude"),
         F.col("Event_ID"))
-    kept = typed.na.drop(subset=list(GEOFON_KEYS))
+
+
+def clean_geofon(listing: DataFrame) -> DataFrame:
+    """Typed listing without rows missing time, magnitude or place; missing
+    depths take the median depth; month, class, region, source and distance."""
+    kept = type_geofon(listing).na.drop(subset=list(GEOFON_KEYS))
     filled = imputation.impute_median(kept, ["Depth_km"])
     return filled.select(
         "Magnitude", "Place", "DateTime_UTC", "Depth_km", "Latitude", "Longitude",
@@ -165,3 +169,46 @@ def clean_messy(messy: DataFrame) -> DataFrame:
         classify.classify_magnitude("Magnitude", classify.DATASET_CLASSES).alias("Category"),
         text.region_from_free_text("Place").alias("Region"),
         F.lit("DATASET").alias("data_source"))
+
+
+# --------------------------------------------------------------- removed rows
+
+def cleaning_report(emsc: DataFrame, geofon: DataFrame, messy: DataFrame) -> DataFrame:
+    """How many rows each removal step of the cleaners drops, per source and step.
+
+    Each input is reduced to one row of counts, repeats first, so a row repeated many
+    times costs one partial row per task."""
+    def distinct_rows(df: DataFrame) -> DataFrame:
+        return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+
+    def step(source: str, number: int, reason: str, before, after):
+        return F.struct(F.lit(source).alias("source"), F.lit(number).alias("step"), F.lit(reason).alias("reason"),
+                        before.alias("rows_before"), (before - after).alias("removed"), after.alias("rows_after"))
+
+    every, unique, kept = F.coalesce("every", F.lit(0)), F.col("unique_rows"), F.col("kept")
+    counts = [F.sum("copies").alias("every"), F.count("*").alias("unique_rows")]
+    in_emsc = distinct_rows(emsc.select(*S.EMSC_LISTING_COLUMNS)).agg(
+        *counts, F.count_if(~outside_country("region")).alias("kept"))
+    invalid = cleaning.invalid_count("latitude", "longitude", cleaning.repair_magnitude("mag"), cleaning.normalize_depth("depth"))
+    in_messy = distinct_rows(messy.drop("notes", "status")).agg(*counts, F.count_if(invalid < 2).alias("kept"))
+    complete = F.lit(True)
+    for c in GEOFON_KEYS:
+        complete = complete & F.col(c).isNotNull()
+    in_geofon = type_geofon(geofon).agg(F.count("*").alias("every"), F.count_if(complete).alias("kept"))
+    return (in_emsc.select(F.inline(F.array(step("EMSC", 1, "duplicate", every, unique), step("EMSC", 2, "outside Japan", unique, kept))))
+            .union(in_geofon.select(F.inline(F.array(step("GEOFON", 1, "missing key", every, kept)))))
+            .union(in_messy.select(F.inline(F.array(step("DATASET", 1, "duplicate", every, unique), step("DATASET", 2, "invalid", unique, kept))))))
+
+
+def month_classes(cleaned: DataFrame) -> DataFrame:
+    """The second agency's cleaned rows by month name and magnitude class, with a row for
+    every class of each month present: count and plain means of magnitude and depth."""
+    def cell(number: int, label: str):
+        here = F.col("Category") == label
+        return F.struct(F.lit(number).alias("place"), F.lit(label).alias("Category"),
+                        exact_mean(F.when(here, F.col("Magnitude"))).alias("mean_magnitude"),
+                        exact_mean(F.when(here, F.col("Depth_km"))).alias("mean_depth_km"), F.count_if(here).alias("count"))
+
+    cells = F.array(*[cell(i, label) for i, label in enumerate(classify.GEOFON_CLASSES.labels)])
+    return (cleaned.groupBy("Month").agg(cells.alias("cells")).select("Month", F.inline("cells"))
+                   .orderBy("Month", "place").drop("place"))

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorspark.functions import geo, text, timeparse
-from tremorspark.operators import (cleaning, distributions, filters, matching, quality, reports,
+from tremorspark.functions.numeric import nan_to_null
+from tremorspark.operators import (cleaning, distributions, filters, matching, projection, quality, reports,
                                    statistics)
-from tremorspark.plans import cleaners, exporting, loading
+from tremorspark.plans import cleaners, exporting, feed, loading
 from tremorspark.session import run_dir, utc_session
 from tremorspark.sources import landed, pages
+from tremorspark.sources.schemas import RAW_FEED_SCHEMA
 from tremorspark.streaming import ingest
 from tremorspark.sources.tables import catalog, read_table, table_path
 
@@ -251,8 +253,8 @@ def region_from_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_from_offset(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = _raw(spark, data_dir, "usgs_feed")
-    return feed.select("place", text.region_from_offset("place").alias("region"))
+    rows = _raw(spark, data_dir, "usgs_feed")
+    return rows.select("place", text.region_from_offset("place").alias("region"))
 
 
 def filter_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,8 +267,8 @@ def filter_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_to_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = _raw(spark, data_dir, "usgs_feed")
-    return feed.select("id", "latitude", "longitude",
+    rows = _raw(spark, data_dir, "usgs_feed")
+    return rows.select("id", "latitude", "longitude",
                        geo.distance_to_point("latitude", "longitude", geo.TOKYO_FEED).alias("dist_km"))
 
 
@@ -310,6 +312,24 @@ def clean_messy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_parquet(spark, cleaners.clean_messy(messy), "messy_cleaned")
 
 
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed per source and cleaning step, written as a table."""
+    inputs = [_raw(spark, data_dir, name) for name in ("emsc_listing", "geofon_listing", "messy_reports")]
+    return _write_parquet(spark, cleaners.cleaning_report(*inputs), "cleaning_report")
+
+
+def geofon_month_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaners.month_classes(cleaners.clean_geofon(_raw(spark, data_dir, "geofon_listing")))
+
+
+def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with uniform labels and title-case names, written as a table."""
+    stored = _raw(spark, data_dir, "quake_catalog")
+    uniform = projection.normalize_labels(stored).withColumns({c: nan_to_null(c) for c in ("magnitude", "depth")})
+    table = projection.reshape_columns(uniform, rename={"time": "Datetime"}, title_case_names=True, order=("Datetime", "Month"))
+    return _write_parquet(spark, table, "analysis_table")
+
+
 # ---------------------------------------------------------------- saved pages
 
 def extract_geofon_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,11 +454,45 @@ def cross_agency_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.cross_agency_match(_catalog(spark, data_dir), MATCH_SECONDS, MATCH_KM)
 
 
+def quake_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per physical quake, from all agencies' reports of it."""
+    return matching.quake_events(_catalog(spark, data_dir), run_dir(spark, "quake_events"), MATCH_SECONDS, MATCH_KM)
+
+
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.source_agreement(_catalog(spark, data_dir), MATCH_SECONDS, MATCH_KM)
+
+
+def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.catalog_gaps(_catalog(spark, data_dir))
+
+
 def risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.risk_index(_catalog(spark, data_dir))
 
 
-# ---------------------------------------------------------------- streaming
+# ---------------------------------------------------------------- the feed and streaming
+
+def _stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A stored table's path for a stream: as a pattern, it may be one file or a folder of part files."""
+    path = table_path(data_dir, name)
+    spark.read.parquet(path)  # a stream over a missing table would wait without an error
+    return path[:-1] + f"[{path[-1]}]"
+
+
+def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_revisions(_raw(spark, data_dir, "usgs_feed"))
+
+
+def danger_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and write one alert per strong shallow quake."""
+    utc_session(spark)
+    run = run_dir(spark, "danger_alerts")
+    query = feed.watch_dangerous(spark, _stream_path(spark, data_dir, "usgs_feed"), f"{run}/dangerous", f"{run}/progress")
+    query.awaitTermination()
+    dangerous = spark.read.schema(RAW_FEED_SCHEMA).parquet(f"{run}/dangerous")
+    return _write_parquet(spark, feed.alerts(dangerous), "alerts")
+
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed lines into the catalog until every landed file is in,
@@ -446,11 +500,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     utc_session(spark)
     run = run_dir(spark, "incremental_ingest")
     store = _working_catalog(spark, data_dir, run)
-    landed = table_path(data_dir, "landed_rows")
-    spark.read.parquet(landed)  # a stream over a missing table would wait without an error
-    # As a pattern the path may be one file or a folder of part files.
     query = ingest.start_incremental_ingest(
-        spark, landed[:-1] + f"[{landed[-1]}]", store, checkpoint_location=f"{run}/checkpoint",
+        spark, _stream_path(spark, data_dir, "landed_rows"), store, checkpoint_location=f"{run}/checkpoint",
         staging_root=f"{run}/staging")
     query.awaitTermination()
     if query.exception() is not None:
