@@ -11,8 +11,9 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
 
     Each round links every node to the smallest neighbour it knows of: first its
     larger neighbours, then its smaller ones. The edges become stars within a number
-    of rounds that grows with the logarithm of the longest path. Each round is a
-    table in ``folder``, so a lost executor never costs more than one round.
+    of rounds that grows with the logarithm of the longest path; edges that are stars
+    from the start need none. Each round is a table in ``folder``, so a lost executor
+    never costs more than one round.
     """
     spark = edges.sparkSession
 
@@ -23,14 +24,16 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     def ordered(a, b):
         return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 
-    now = stored(edges.where("a != b").select(*ordered(F.col("a"), F.col("b"))).distinct(), "edges-0")
-    state, number = None, 0
-    while True:
-        figures = now.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if figures == state:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        state, number = figures, number + 1
+    def are_stars(table: DataFrame) -> bool:
+        """Whether every node has one smaller neighbour, which has none, or larger neighbours only."""
+        ends = table.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+            table.select("b", F.lit(0), F.lit(1)))
+        ends = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+        return ends.where("smaller > 1 or (smaller > 0 and larger > 0)").count() == 0
+
+    now, number = stored(edges.where("a != b").select(*ordered(F.col("a"), F.col("b"))).distinct(), "edges-0"), 0
+    while not are_stars(now):
+        number += 1
         both = now.union(now.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("k"), F.least("a", "m").alias("m"))
         large = both.where("b > a").join(smallest, F.col("a") == F.col("k")).select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -39,3 +42,5 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         small = large.join(smallest, F.col("a") == F.col("k")).select(*ordered(F.col("b"), F.col("m"))) \
             .union(smallest.select("k", "m"))
         now = stored(small.where("a != b").distinct(), f"edges-{number}")
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
