@@ -123,7 +123,7 @@ def _first_shingles(docs: DataFrame, levels: np.ndarray, width: int, percent: in
 
 
 def _links_within(units: np.ndarray, sides: np.ndarray, ids: np.ndarray, sets: list[np.ndarray], percent: int) -> set[tuple[int, int]]:
-    """Links among sets of the same unit, as (set, root) edges of a spanning forest.
+    """Links among sets of the same unit: each linked set with the smallest it reaches there.
 
     ``sides``: 0 and 1 for the two blocks of a unit, between which sets are
     compared; 2 where a block is compared with itself.
@@ -173,7 +173,11 @@ def _links_within(units: np.ndarray, sides: np.ndarray, ids: np.ndarray, sets: l
             a, b = root(i), root(j)
             if a != b:
                 parent[max(a, b)] = min(a, b)
-    return {(int(ids[i]), int(ids[root(i)])) for i in np.flatnonzero(parent != np.arange(len(sets))).tolist()}
+    # Each group of linked sets hangs on its smallest id, so that groups found in different units meet there.
+    roots = np.fromiter(map(root, range(len(sets))), np.int64, len(sets))
+    smallest = ids.copy()
+    np.minimum.at(smallest, roots, ids)
+    return {(int(a), int(b)) for a, b in zip(ids, smallest[roots]) if a != b}
 
 
 def _compare(members: DataFrame, width: int, percent: int) -> DataFrame:
