@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 from tremorspark.llm import (lexicon_fingerprints, near_duplicates, personal_data, quality_rules, section_tokens, sequence_packing,
                              source_mixing, span_model, token_archive, url_lists, web_archives)
+from tremorspark.llm.encoding import encoder, read_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string, kept string"
@@ -122,6 +123,14 @@ def test_elias_fano(values):
     assert [coded.select(i) for i in range(0, len(values), 97)] == values[::97]
 
 
+def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer):
+    plain, draw = Tokenizer.from_file(tokenizer), random.Random(3)
+    # Made-up texts of letters, marks and blanks next to which a tokenizer may or may not cut.
+    texts = ["", "It's.\nOf", "a.\n\nB", *("".join(draw.choices("ab'Z.é,\n 1ß×²\u0301\r日_\x1c\x85", k=draw.randrange(25))) for _ in range(3000))]
+    for text, ids in zip(texts, encoder(read_tokenizer(tokenizer)).ids(texts), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_section_tokens_add_up(docs, none, tokenizer):
     plain = Tokenizer.from_file(tokenizer)
     sums = Counter()

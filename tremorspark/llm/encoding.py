@@ -5,6 +5,10 @@ always cuts where a blank follows a character that is not one. Encoding the part
 between such cuts one by one therefore gives the ids of the whole text. Words
 repeat, so most parts are looked up rather than encoded again. Texts with several
 blanks in a row, where the cut depends on the neighbours, are encoded whole.
+
+It also always cuts where a run of letters ends, and after a single line break. So
+a word that is new only by the mark or line break behind it is put together from
+pieces that are known.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,6 +24,10 @@ from tokenizers import Tokenizer
 #: Parts remembered per Python worker; the memory is emptied when it is full.
 REMEMBERED = 1_000_000
 _BLANK_BEFORE_SPACE = re.compile(r"\s ")
+#: Between a Latin letter and an ASCII character that is neither a letter nor an apostrophe
+#: (which some tokenizers keep with the letters), and between a line break and a Latin letter.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_SURE_CUT = re.compile(rf"(?<=[{_LATIN}])(?=[\n!-&(-@\[-`{{-~])|(?<=\S\n)(?=[{_LATIN}])")
 
 
 def read_tokenizer(path: str) -> str:
@@ -35,6 +44,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
         self._ids: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
         self._ends: dict[str, bytes] = {}
 
     def _found(self, texts: list[str], known: dict[str, bytes], encode) -> list[tuple[list[str], list[bytes]] | None]:
@@ -56,8 +66,19 @@ class Encoder:
                 for p, f in zip(parts, found)]
 
     def _encode_ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = list(accumulate(4 * len(own) for own in ids))
+        joined = np.fromiter(chain.from_iterable(ids), "<u4", sum(map(len, ids))).tobytes()
+        return [joined[begin:end] for begin, end in zip([0, *ends], ends)]
+
+    def _join_ids(self, texts: list[str]) -> list[bytes]:
+        """Like ``_encode_ids``, from pieces of which only new ones are encoded."""
+        cut = list(map(_SURE_CUT.split, texts))
+        if len(self._pieces) > REMEMBERED:
+            self._pieces.clear()
+        new = list({piece for pieces in cut for piece in pieces if piece not in self._pieces})
+        self._pieces.update(zip(new, self._encode_ids(new)))
+        return [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in cut]
 
     def _encode_ends(self, texts: list[str]) -> list[bytes]:
         return [np.array([end for _, end in e.offsets], "<u4").tobytes()
@@ -66,7 +87,7 @@ class Encoder:
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without special tokens."""
         return [np.frombuffer(b"".join(own[1]) if own else self._encode_ids([text])[0], "<u4")
-                for text, own in zip(texts, self._found(texts, self._ids, self._encode_ids))]
+                for text, own in zip(texts, self._found(texts, self._ids, self._join_ids))]
 
     def token_ends(self, texts: list[str]) -> list[np.ndarray]:
         """For each token of each text, the character after its last one."""
