@@ -227,6 +227,18 @@ def test_packing_keeps_every_word_and_every_rule(docs, none):
     assert sequence_packing.pack(none, F.length("text"), F.col("source"), F.col("text")).count() == 0
 
 
+def test_repeated_long_rows_get_sequences_of_their_own(spark):
+    rows = spark.createDataFrame([(7, 25), (7, 25), (7, 20), (None, 25), (None, 30), (2**60 + 1, 10)], "doc_id long, size long")
+    placed = sequence_packing.pack(rows, F.col("size"), F.lit("a"), F.col("doc_id"), capacity=10).collect()
+    full = [r for r in placed if r["length"] == 10]
+    assert len(full) == len({r["sequence"] for r in full}) == 6 + 5 + 1
+    assert Counter(r["doc_id"] for r in full) == {7: 6, None: 5, 2**60 + 1: 1}
+    rest = [r for r in placed if r["length"] < 10]
+    assert [(r["piece"], r["begin"], r["length"]) for r in rest] == [(2, 20, 5)] * 3
+    assert not {r["sequence"] for r in rest} & {r["sequence"] for r in full}
+    assert len({r["sequence"] for r in rest if r["doc_id"] == 7}) == 2
+
+
 def test_urls_are_judged_by_the_list_of_the_day(spark):
     changes = spark.sql("""SELECT * FROM VALUES
         ('spam', 'bad.com', 'add', TIMESTAMP_NTZ'2024-01-10'), ('spam', 'bad.com', 'add', TIMESTAMP_NTZ'2024-01-15'),

@@ -22,9 +22,8 @@ their own and count as one cluster if they carry one; an empty table gives none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,22 +110,22 @@ def pack(docs: DataFrame, size: Column, source: Column, cluster: Column, key: st
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "cluster", "size"), F.lit(blocks)).cast("int"))
     key_type = rows.schema["key"].dataType.simpleString()
 
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["rest", "key", "cluster"], ascending=[False, True, True], kind="stable")
-        plain = lambda column: [None if pd.isna(v) else v for v in group[column]]
-        placed = pack_block(group["rest"].tolist(), plain("source"), plain("cluster"), capacity, per_source)
-        names = f"{group['block'].iloc[0]}-"
-        return pd.DataFrame({
-            "key": group["key"], "piece": group["size"] // capacity, "begin": group["size"] - group["rest"], "length": group["rest"],
-            "sequence": [names + str(s) for s, _ in placed], "offset": [o for _, o in placed]})
-
-    rest = rows.withColumn("rest", F.col("size") % capacity)
-    schema = f"key {key_type}, piece long, begin long, length long, sequence string, offset long"
-    placed = rest.where("rest > 0").groupBy("block").applyInPandas(place, schema)
-    full = rows.where(F.col("size") >= capacity).select(
-        "key", F.posexplode(F.array_repeat(F.lit(0), F.floor(F.col("size") / capacity).cast("int"))).alias("piece", "_"), "cluster")
-    full = full.select("key", F.col("piece").cast("long"), (F.col("piece") * F.lit(capacity)).cast("long").alias("begin"),
-                       F.lit(capacity).cast("long").alias("length"),
-                       F.concat_ws("-", F.lit("full"), F.col("key").cast("string"), F.col("piece").cast("string")).alias("sequence"),
-                       F.lit(0).cast("long").alias("offset"))
-    return placed.unionByName(full).withColumnRenamed("key", key)
+    def place(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("rest", "descending"), ("key", "ascending"), ("cluster", "ascending"), ("size", "ascending")])
+        left = group.filter(pc.greater(group["rest"], 0))
+        placed = pack_block(*(left[c].to_pylist() for c in ("rest", "source", "cluster")), capacity, per_source)
+        placed += [(-1, 0)] * (len(group) - len(left))  # these rows have full pieces only
+        figures = {"row": range(len(group)), "number": [s for s, _ in placed], "offset": [o for _, o in placed]}
+        return pa.table({**{c: group[c] for c in ("key", "size", "block")}, **{c: pa.array(v, pa.int64()) for c, v in figures.items()}})
+
+    schema = f"key {key_type}, size long, block int, row long, number long, offset long"
+    placed = rows.withColumn("rest", F.col("size") % capacity).groupBy("block").applyInArrow(place, schema)
+    pieces = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("size") - 1) / capacity))).alias("piece"))
+    begin = F.col("piece") * F.lit(capacity).cast("long")
+    length = F.least(F.col("size") - begin, F.lit(capacity).cast("long"))
+    full = length == capacity
+    # Rows may repeat or lack a key, so full pieces are named after the row's place in its block.
+    return pieces.select(
+        F.col("key").alias(key), "piece", begin.alias("begin"), length.alias("length"),
+        F.when(full, F.concat_ws("-", F.lit("full"), "block", "row", "piece")).otherwise(F.concat_ws("-", "block", "number")).alias("sequence"),
+        F.when(full, F.lit(0).cast("long")).otherwise(F.col("offset")).alias("offset"))
