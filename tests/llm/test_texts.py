@@ -252,6 +252,19 @@ def test_urls_are_judged_by_the_list_of_the_day(spark):
     assert {r["page_id"]: r["lists"] for r in judged.collect()} == {i: lists for i, (_, _, lists) in enumerate(cases)}
 
 
+def test_url_entries_match_at_any_depth_and_in_any_spelling(spark):
+    deep = "/".join("abcdefghijkl")
+    patterns = [f"deep.com/{deep}", "slash.com/a/", "HTTP://Case.com:80/B//c", "gone.com/"]
+    changes = spark.createDataFrame([(p, p, "add", "2024-01-01") for p in patterns], "list string, pattern string, action string, day string")
+    urls = {f"http://deep.com/{deep}/m?q": patterns[0], f"http://deep.com/{deep[:-2]}": None, "http://slash.com/a/": patterns[1],
+            "http://slash.com/a": patterns[1], "http://slash.com/ab": None, "https://case.com/B/c/d": patterns[2],
+            "https://case.com/b/c": None, "http://www.gone.com:8080": patterns[3]}
+    captures = spark.createDataFrame([(u, "2024-03-01") for u in urls], "url string, day string")
+    stamp = F.col("day").cast("timestamp_ntz")
+    judged = url_lists.judge_captures(captures.withColumn("fetched_at", stamp), changes.withColumn("changed_at", stamp), key="url")
+    assert {r[0]: r["lists"] for r in judged.collect()} == {u: [p] if p else [] for u, p in urls.items()}
+
+
 def test_fingerprints(docs, none):
     lexicon = lexicon_fingerprints.build_lexicon(docs, least_share=0.01, most_share=0.9)
     prints = lexicon_fingerprints.with_fingerprints(docs, lexicon, {"print": "text"})

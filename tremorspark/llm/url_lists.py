@@ -10,7 +10,12 @@ few names that could match it: its host and parent domains, and its host with ea
 leading part of its path. So the join is on equal names, not a search of the list per
 URL. Spark splits the names that many captures share.
 
-Odd rows: entries without a pattern, action or date are ignored; changes on the same
+Patterns and URLs are brought to one form before they are compared: scheme, user, port
+and fragment do not count, nor do the host's case and empty path parts such as a
+slash at the end. An entry keeps its own dates, however else it is also spelled.
+
+Odd rows: entries without a pattern, action or date are ignored; those with a query
+string match nothing, since a URL's query is not looked up; changes on the same
 date count once, a removal last; captures without a URL or fetch time match nothing
 and stay in the result; repeated captures are judged alike; clashing column names are
 replaced.
@@ -34,14 +39,25 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         "list", "pattern", F.col("changed_at").alias("valid_from"), "valid_to")
 
 
-def lookup_names(url: Column, deepest: int = 8) -> Column:
-    """The patterns that would cover ``url``: parent domains, and the host with each of
-    up to ``deepest`` leading path parts (patterns are never deeper)."""
-    bare = F.regexp_replace(F.trim(url), "^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
+def _host_and_parts(address: Column) -> tuple[Column, Column]:
+    """Lower-case host without user and port, and the path's parts that are not empty."""
+    bare = F.regexp_replace(F.trim(address), "^[A-Za-z][A-Za-z0-9+.-]*://|#.*$", "")
     host = F.lower(F.regexp_replace(F.substring_index(bare, "/", 1), "^.*@|:[0-9]*$", ""))
+    return host, F.filter(F.slice(F.split(bare, "/"), 2, F.length(bare) + 1), lambda p: p != "")
+
+
+def entry_name(pattern: Column) -> Column:
+    """The name under which URLs look up ``pattern``; null without a host."""
+    host, parts = _host_and_parts(pattern)
+    return F.when(host != "", F.array_join(F.concat(F.array(host), parts), "/"))
+
+
+def lookup_names(url: Column) -> Column:
+    """The names of all patterns that would cover ``url``: parent domains, and the host
+    with each leading part of the path."""
+    host, parts = _host_and_parts(F.regexp_replace(url, "[?#].*$", ""))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    parts = F.filter(F.slice(F.split(bare, "/"), 2, deepest), lambda p: p != "")
     paths = F.transform(parts, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(parts, 1, i + 1), "/")))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths))).otherwise(F.array().cast("array<string>"))
 
@@ -51,8 +67,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame, key: str = "page_id"
     """``key``, ``url``, ``fetched_at``, ``blocked`` and ``lists`` (those with an active entry, sorted)."""
     rows = captures.select(F.col(f"`{key}`").alias("key"), F.col(f"`{url}`").alias("url"), F.col(f"`{fetched_at}`").alias("at"))
     names = rows.select("*", F.explode_outer(lookup_names(F.col("url"))).alias("name"))
-    active = validity_intervals(changes)
-    found = names.join(active, (F.col("name") == F.col("pattern")) & (F.col("at") >= F.col("valid_from"))
+    active = validity_intervals(changes).withColumn("entry", entry_name(F.col("pattern")))
+    found = names.join(active, (F.col("name") == F.col("entry")) & (F.col("at") >= F.col("valid_from"))
                        & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to"))), "left")
     judged = found.groupBy("key", "url", "at").agg(F.sort_array(F.collect_set("list")).alias("lists"))
     return judged.select(F.col("key").alias(key), F.col("url").alias(url), F.col("at").alias(fetched_at),
