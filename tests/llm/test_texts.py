@@ -186,6 +186,15 @@ def test_personal_data(docs, spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+@pytest.mark.parametrize("between", [" ", ", ", ","])
+def test_long_lists_of_numbers_are_read_whole(between):
+    # Made-up phone numbers.
+    numbers = [f"(555) 123-{4567 + i}" for i in range(40)]
+    text = "call " + between.join(numbers)
+    found = personal_data.model_spans(text, [], span_model.trained_weights())
+    assert [text[a:b] for a, b, _ in found] == numbers
+
+
 def test_span_model_on_stretches_it_has_not_seen():
     weights = span_model.trained_weights()
     right = said = there = 0

@@ -30,8 +30,10 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Neighbouring chunks with a digit or an at sign, or a written-out one between two words.
-STRETCH = re.compile(r"(?:\S{1,80} ?[(\[]at[)\]] ?\S{1,80}|\S{0,80}[0-9@]\S{0,80})(?: \S{0,80}[0-9@]\S{0,80}){0,12}")
+#: A chunk with a digit or an at sign, or a written-out one between two words.
+_SIGNED = r"(?:\S+ ?[(\[]at[)\]] ?\S+|[^\s0-9@]*+[0-9@]\S*+)"
+#: Neighbouring chunks of that sort, however many. Others are matched without the group, so each is tried once.
+STRETCH = re.compile(rf"({_SIGNED}(?: {_SIGNED})*+)|\S++")
 _HAS_DIGIT = re.compile(r"[0-9]")
 _HAS_SIGN = re.compile(r"[0-9@]|[(\[]at[)\]]")
 
@@ -59,6 +61,8 @@ def model_spans(text: str, taken: list[Span], weights: dict[str, float]) -> list
     out, at = [], 0
     for start, end, _ in [*sorted(taken), (len(text), len(text), "")]:
         for found in STRETCH.finditer(text, at, max(at, start)):
+            if not found[1]:
+                continue
             stretch = Stretch(found[0], text[max(0, found.start() - 24):found.start()], text[found.end():found.end() + 2])
             out += [(found.start() + stretch.starts[i], found.start() + stretch.ends[j - 1], kind)
                     for i, j, kind in best_segments(stretch, weights)]

@@ -17,7 +17,8 @@ from __future__ import annotations
 import math
 import random
 import re
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 16
@@ -37,38 +38,53 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
-def _features(span: str, before: str, after: str, kind: str) -> list[str]:
+def _facts(span: str, words: list[str], before: str, after: str) -> list[str]:
+    """What is seen of a span, the last two words before it and the characters beside it."""
     digits = re.sub(r"[^0-9]", "", span)
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: "9" * min(4, len(m[0])), span))
     parts = re.findall(r"[0-9]+", span)
-    cue = next((k for k, words in _CUES.items() if any(w in words for w in re.findall(r"[a-z]+", before.lower())[-2:])), "-")
+    cue = next((k for k, cues in _CUES.items() if any(w in cues for w in words)), "-")
     facts = {
         "shape": shape, "digits": min(20, len(digits)), "groups": (len(parts), bool(re.search(r"[^\W\d_]", span))),
         "marks": "".join(sorted(set(re.sub(r"[\w]", "", span)))), "first": span[0] if not span[0].isalnum() else "x",
-        "cue": cue, "edges": (before[-1:].isalnum() or before[-1:] in "+@-", after[:1].isalnum() or after[:1] in "@-"),
+        "cue": cue, "edges": (before.isalnum() or before in "+@-", after.isalnum() or after in "@-"),
         "luhn": 13 < len(digits) < 20 and passes_luhn(digits), "octets": len(parts) == 4 and all(int(p[:9]) < 256 and str(int(p[:9])) == p for p in parts),
         "address": bool(re.fullmatch(r"[\w.%+-]+\s?(@|\(at\)|\[at\])\s?[\w-]+(\.[\w-]+)+", span)), "long": len(span) > 7,
     }
-    return [f"{kind}|{name}={value}" for name, value in facts.items()]
+    return [f"{name}={value}" for name, value in facts.items()]
 
 
 class Stretch:
     """Tokens of a text and the features of all segments that could be entities."""
 
     def __init__(self, text: str, before: str = "", after: str = ""):
+        self.text, self.before, self.after = text, before[-1:], after[:1]
         tokens = list(_TOKEN.finditer(text))
         self.starts, self.ends = [t.start() for t in tokens], [t.end() for t in tokens]
         self.length = len(tokens)
-        self.segments: list[list[tuple[int, str, list[str]]]] = [[] for _ in range(self.length + 1)]
-        for i, first in enumerate(tokens):
-            if not (first[0].isalnum() or first[0] in "+("):
-                continue
-            for j in range(i + 1, min(self.length, i + LONGEST) + 1):
-                span = text[first.start():self.ends[j - 1]]
-                if len(span) >= 6 and tokens[j - 1][0].isalnum() and re.search("[0-9@]", span):
-                    for kind in KINDS:
-                        self.segments[j].append((i, kind, _features(
-                            span, before + text[:first.start()], text[self.ends[j - 1]:] + after, kind)))
+        self.words: list[list[str]] = []  # the last two before each token
+        last = re.findall(r"[a-z]+", before.lower())[-2:]
+        for token in tokens:
+            self.words.append(last)
+            if token[0].isalpha():
+                last = [*last, *re.findall(r"[a-z]+", token[0].lower())][-2:]
+
+    def ending(self, j: int) -> Iterator[tuple[int, str, list[str]]]:
+        """First token, kind and features of the segments before token ``j``. They are made
+        when asked for, so a long stretch never holds them all."""
+        text, end = self.text, self.ends[j - 1]
+        if not text[self.starts[j - 1]].isalnum():
+            return
+        for i in range(max(0, j - LONGEST), j):
+            start = self.starts[i]
+            if end - start >= 6 and (text[start].isalnum() or text[start] in "+(") and re.search("[0-9@]", span := text[start:end]):
+                facts = _facts(span, self.words[i], text[start - 1] if start else self.before, text[end:end + 1] or self.after)
+                for kind in KINDS:
+                    yield i, kind, [f"{kind}|{fact}" for fact in facts]
+
+    @cached_property
+    def segments(self) -> list[list[tuple[int, str, list[str]]]]:
+        return [[], *(list(self.ending(j)) for j in range(1, self.length + 1))]
 
 
 def _score(weights: dict[str, float], features: list[str]) -> float:
@@ -81,7 +97,7 @@ def best_segments(stretch: Stretch, weights: dict[str, float]) -> list[Segment]:
     back: list[tuple[int, str] | None] = [None] * (stretch.length + 1)
     for j in range(1, stretch.length + 1):
         best[j] = best[j - 1]
-        for i, kind, features in stretch.segments[j]:
+        for i, kind, features in stretch.ending(j):
             score = best[i] + _score(weights, features)
             if score > best[j]:
                 best[j], back[j] = score, (i, kind)
