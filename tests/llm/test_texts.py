@@ -283,3 +283,15 @@ def test_fingerprints(docs, none):
     near = {r["doc_id"]: r["n"] for r in pair.select("doc_id", lexicon_fingerprints.likeness(F.col("a"), F.col("b")).alias("n")).collect()}
     assert 1 >= near[12] > near[40] >= 0
     assert lexicon_fingerprints.with_fingerprints(none, lexicon_fingerprints.build_lexicon(none), {"print": "text"}).count() == 0
+
+
+def test_fingerprints_use_every_term_of_the_band(spark):
+    terms = [f"term{i}" for i in range(60)]
+    rows = [(i, t) for i, t in enumerate(terms * 2)] + [(200, "rare one"), (201, "other two"), (202, "One rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    lexicon = lexicon_fingerprints.build_lexicon(docs.where("doc_id < 202"))
+    assert sum(map(len, lexicon.first()["lexicon"])) == len(terms)
+    found = {r["doc_id"]: r["print"] for r in lexicon_fingerprints.with_fingerprints(docs, lexicon, {"print": "text"}).collect()}
+    assert all(found[i] == found[i + 60] for i in range(60)) and len({found[i] for i in range(60)}) == 60
+    pairs = spark.createDataFrame([(found[200], found[201]), (found[200], found[202]), (found[200], found[0])], "a string, b string")
+    assert [r[0] for r in pairs.select(lexicon_fingerprints.likeness(F.col("a"), F.col("b"))).collect()] == [0.0, 1.0, 0.0]

@@ -2,9 +2,11 @@
 
 Very rare and very common terms say little about whether two texts are the same
 document, so only terms within a band of document frequency count: the lexicon.
-It is split at random into small lexicons. For each, a text's distinct terms are
-sorted and hashed, and the hashes together are the fingerprint. An edit changes
-the hashes of the lexicons whose terms it touches and leaves the others.
+It is split at random into small lexicons, which together cover all of it. For each, a
+text's distinct terms are sorted and hashed, and the hashes together are the
+fingerprint. An edit changes the hashes of the lexicons whose terms it touches and
+leaves the others. A text without any term of the lexicon has one hash, of all its
+terms, so that it is like texts with the same terms only.
 
 A term must be in at least ``least_share`` of all documents, so the lexicon holds
 at most (mean distinct terms of a document) / ``least_share`` terms, however many
@@ -22,17 +24,21 @@ from pyspark.sql import functions as F
 
 from tremorspark.llm.words import words
 
-LEXICONS = 40
-#: Share of all terms in each small lexicon: 1 in so many. Small ones survive edits.
-SPREAD = 160
-BUCKETS = 2048
+#: Each small lexicon holds one in so many terms. Small ones survive edits.
+LEXICONS = 160
+#: Lexicons whose terms are picked out together before they are told apart.
+SHELF = 10
+BUCKETS = 8192
 LEAST_SHARE, MOST_SHARE = 0.001, 0.1
 
 
 def _terms(text: Column) -> Column:
-    """Hashes of the distinct terms that fall into one of the small lexicons."""
-    hashes = F.transform(words(F.lower(text)), lambda w: F.xxhash64(w))
-    return F.array_distinct(F.filter(hashes, lambda h: F.pmod(h, F.lit(SPREAD)) < LEXICONS))
+    """Hashes of the distinct terms."""
+    return F.array_distinct(F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)))
+
+
+def _lexicon_of(term: Column) -> Column:
+    return F.pmod(term, F.lit(LEXICONS))
 
 
 def _bucket(term: Column) -> Column:
@@ -55,21 +61,30 @@ def build_lexicon(docs: DataFrame, text: str = "text", least_share: float = LEAS
 
 def with_fingerprints(docs: DataFrame, lexicon: DataFrame, texts: dict[str, str]) -> DataFrame:
     """``docs`` with a fingerprint column for each text column of ``texts`` (new name: text)."""
+    every = {f"_terms_{name}": _terms(F.col(f"`{text}`")) for name, text in texts.items()}
     known = {f"_known_{name}": F.sort_array(F.filter(
-                 _terms(F.col(f"`{text}`")), lambda h: F.array_contains(F.get(F.col("_lexicon"), _bucket(h)), h)))
-             for name, text in texts.items()}
-
-    def part(terms: Column, k: Column) -> Column:
-        own = F.filter(terms, lambda h: F.pmod(h, F.lit(SPREAD)) == k)
-        return F.when(F.size(own) > 0, F.right(F.lpad(F.hex(F.xxhash64(own)), 16, "0"), F.lit(8))).otherwise("-")
-
-    numbers = F.sequence(F.lit(0).cast("bigint"), F.lit(LEXICONS - 1).cast("bigint"))
-
-    def joined(terms: Column) -> Column:
-        return F.array_join(F.transform(numbers, lambda k: part(terms, k)), " ")
-
-    prints = {name: joined(F.col(f"_known_{name}")) for name in texts}
-    return docs.withColumn("_lexicon", lexicon.scalar()).withColumns(known).drop("_lexicon").withColumns(prints).drop(*known)
+                 F.col(f"_terms_{name}"), lambda h: F.array_contains(F.get(F.col(f"_lexicon_{name}"), _bucket(h)), h)))
+             for name in texts}
+
+    def part(terms: Column) -> Column:
+        return F.when(F.size(terms) > 0, F.right(F.lpad(F.hex(F.xxhash64(terms)), 16, "0"), F.lit(8))).otherwise("-")
+
+    def numbers(count: int) -> Column:
+        return F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint"))
+
+    def joined(terms: Column, all_terms: Column) -> Column:
+        shelves = F.transform(numbers(LEXICONS // SHELF), lambda s: F.struct(
+            s.alias("s"), F.filter(terms, lambda h: F.floor(_lexicon_of(h) / SHELF) == s).alias("terms")))
+        parts = F.flatten(F.transform(shelves, lambda shelf: F.transform(numbers(SHELF), lambda k: part(
+            F.filter(shelf["terms"], lambda h: _lexicon_of(h) == shelf["s"] * SHELF + k)))))
+        alone = F.concat(F.array(part(F.sort_array(all_terms))), F.array_repeat(F.lit("-"), LEXICONS - 1))
+        return F.array_join(F.when(F.size(terms) > 0, parts).otherwise(alone), " ")
+
+    prints = {name: joined(F.col(f"_known_{name}"), F.col(f"_terms_{name}")) for name in texts}
+    # Read once each, these columns are used in place; a shared one would be copied into every row.
+    lexicons = {f"_lexicon_{name}": lexicon.scalar() for name in texts}
+    return docs.withColumns(every).withColumns(lexicons).withColumns(known).drop(*lexicons) \
+        .withColumns(prints).drop(*every, *known)
 
 
 def likeness(one: Column, other: Column) -> Column:
