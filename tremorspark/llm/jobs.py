@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of stored tables, one per operator.
 
-Each takes the session and the folder that holds ``documents.parquet`` and
-``pages.parquet`` and returns the whole table's result.
+Each takes the session and the folder that holds ``documents.parquet``, ``labels.parquet``
+and ``pages.parquet`` and returns the whole table's result.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorspark.llm import (near_duplicates, personal_data, quality_rules, section_tokens, sequence_packing, source_mixing,
-                             token_archive, web_archives)
+from tremorspark.llm import (filter_audit, near_duplicates, personal_data, quality_rules, section_tokens, sequence_packing,
+                             shard_balancing, source_mixing, token_archive, web_archives)
 from tremorspark.llm.words import count_words
 from tremorspark.session import run_dir
 
@@ -75,3 +75,18 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates.near_duplicate_components(_documents(spark, data_dir))
+
+
+def balance_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of all documents with equal row counts, in which equal texts keep together."""
+    text = F.coalesce("text", F.lit(""))
+    light = _documents(spark, data_dir).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("link"))
+    placed = shard_balancing.balanced_shards(light, F.array("link"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each step of every order of five text filters removes, per language."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return filter_audit.audit_orders(filter_audit.failed_sets(_documents(spark, data_dir), labels), "ABCDE").drop("filter")
