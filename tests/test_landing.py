@@ -1,7 +1,11 @@
 """Scanning a landing folder of CSV files (made up for the test) into landed
 lines, and reading saved feed responses with the fixed feed schema."""
 
+import csv
 import os
+import random
+
+import pytest
 
 from tremorspark.sources import landing
 
@@ -48,3 +52,44 @@ def test_read_feed_csv(spark, tmp_path):
     r = rows[0]
     assert (r["mag"], r["place"], r["status"], r["nst"]) == (4.1, "107 km N of Ōsugi, Japan", "automatic", 63.0)
     assert r["fetched_at"] is not None
+
+
+def _rows(found):
+    return sorted((os.path.basename(r["file_path"]), r["line_no"], tuple(r["header"]), tuple(r["cells"])) for r in found.collect())
+
+
+@pytest.fixture
+def small_splits(spark):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_a_file_read_in_many_splits_gives_the_rows_of_a_plain_reader(spark, tmp_path, small_splits, line_break):
+    pick = random.Random(11)
+    pieces = ["a", "1.5", ",", '"', line_break, " ", "é", '"",', "x" * 40]
+    expected = []
+    for name in ("one.csv", "two.csv"):
+        rows = [["".join(pick.choice(pieces) for _ in range(pick.randint(0, 6))) for _ in range(3)] for _ in range(150)]
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator=line_break).writerows([["p", "q", "r"], *rows])
+        line = 2
+        for row in rows:
+            expected.append((name, line, ("p", "q", "r"), tuple(row)))
+            line += 1 + sum(cell.count("\n") for cell in row)
+    assert landing._lines(spark, str(tmp_path), "*.csv", True).select("split").distinct().count() > 20
+    assert _rows(landing.scan_landing_csv(spark, str(tmp_path))) == sorted(expected)
+
+
+def test_very_long_values_missing_words_and_stray_quotes(spark, tmp_path):
+    long_text = 'so ""said"", it\n' * 70_000  # over 1 MB
+    (tmp_path / "long.csv").write_text(f'a,b\n"{long_text}",N/A\n\n5" pipe,"NaN"\nNaN,"open\nlast,row,more\n', encoding="utf-8")
+    (tmp_path / "header.csv").write_text("a,b\n", encoding="utf-8")
+    (tmp_path / "empty.csv").write_text("", encoding="utf-8")
+    found = _rows(landing.scan_landing_csv(spark, str(tmp_path)))
+    assert [(line, cells) for _, line, _, cells in found] == [
+        (2, (long_text.replace('""', '"'), None)), (70_004, ('5" pipe', "NaN")), (70_005, (None, '"open')), (70_006, ("last", "row"))]
