@@ -41,7 +41,8 @@ def clean_catalog_numbers(df: DataFrame) -> DataFrame:
         for c in df.columns])
 
 
-def read_catalog(spark: SparkSession, *paths: str, where: Column | None = None) -> DataFrame:
+def read_catalog(spark: SparkSession, *paths: str, where: Column | None = None,
+                 schema: T.StructType = S.CATALOG_SCHEMA) -> DataFrame:
     """Read catalog Parquet files (a snapshot plus any appended segments).
 
     ``where`` is applied to the stored columns before NaN becomes null, so its
@@ -49,7 +50,7 @@ def read_catalog(spark: SparkSession, *paths: str, where: Column | None = None)
     its own filter again afterwards: the two differ only on NaN values, which
     the caller's filter sees as null.
     """
-    raw = spark.read.schema(S.CATALOG_SCHEMA).parquet(*paths)
+    raw = spark.read.schema(schema).parquet(*paths)
     if where is not None:
         raw = raw.where(where)
     return clean_catalog_numbers(raw)

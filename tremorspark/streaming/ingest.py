@@ -10,7 +10,9 @@ same steps as a one-off load (``tremorspark.plans.loading``):
 * rows whose key (source ignoring case and accents, time, latitude, longitude)
   is already in the catalog are skipped, so a replayed micro-batch adds nothing;
 * new rows are numbered after the largest id and appended as new Parquet files,
-  which the catalog's readers see only once the write has committed.
+  which the catalog's readers see only once the write has committed;
+* which files have months is kept with the catalog, so a file that arrives in parts gives
+  the same rows as one that arrives whole.
 
 No watermark is used: a file that lands weeks after its events is still loaded,
 because duplicates are found in the catalog itself rather than in bounded
@@ -49,6 +51,7 @@ def merge_batch(store: loading.CatalogStore, staging_root: str):
     """The ``foreachBatch`` function merging one micro-batch into ``store``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        store.note_months(batch)
         normalized = loading.normalize_landed(batch)
         staging = f"{staging_root}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         added = loading.append_batch(store, normalized, staging)
