@@ -33,7 +33,7 @@ def test_depth_units(spark):
 
 def test_depth_units_strict(spark):
     got = _one_column(spark, ["-50", "2000 meters", "500 miles"],
-                      lambda c: cleaning.normalize_depth(c, strict=True))
+                      lambda c: cleaning.normalize_depth(c, reject_negative=True, limit_converted=True))
     assert got == [None, 2.0, None]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorspark.functions.numeric import strip_ws
+from tremorspark.functions.numeric import PLAIN_DECIMAL, strip_ws
 
 # Collation used wherever region or source names compare ignoring case and
 # accents ('Kuroshio Islands' = 'KUROSHIO ISLANDS', 'Ōmine' = 'Omine').
@@ -53,19 +53,23 @@ def region_from_prefix(c: Column | str, trim: bool) -> Column:
     return strip_ws(r) if trim else r
 
 
-def region_from_offset(c: Column | str) -> Column:
+def region_from_offset(c: Column | str, distance_only: bool = False) -> Column:
     """Region of feed places such as '51 km SW of Town, Japan'.
 
     Take the text before the first comma and split it on white space. When one
     token is exactly 'of', the region is the tokens from the fifth on (an empty
     string if there are fewer); otherwise it is the text before the comma as is.
+    With ``distance_only``, tokens are dropped only after a distance ('51 km').
     """
     head = before_first_comma(c)
     stripped = strip_ws(head)
     tokens = F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, r"[\s\p{Z}]+"))
     offset_form = F.array_join(F.slice(tokens, 5, F.greatest(F.size(tokens), F.lit(1))), " ")
-    return F.when(F.array_contains(tokens, "of"), offset_form).otherwise(head)
+    dropped = F.array_contains(tokens, "of")
+    if distance_only:
+        dropped = dropped & F.get(tokens, F.lit(0)).rlike(PLAIN_DECIMAL) & (F.get(tokens, F.lit(1)) == "km")
+    return F.when(dropped, offset_form).otherwise(head)
 
 
 def region_from_free_text(c: Column | str) -> Column:

@@ -52,14 +52,14 @@ def repair_magnitude(c: Column | str) -> Column:
     return F.coalesce(number, two_words, one_word)
 
 
-def normalize_depth(c: Column | str, strict: bool = False) -> Column:
+def normalize_depth(c: Column | str, reject_negative: bool = False, limit_converted: bool = False) -> Column:
     """Hand-typed depth text with units to kilometres, 2 decimals.
 
     The number is formed from the digits and dots only (so a sign is lost:
     '-50' gives 50). Values above 700 are rejected before conversion. Units are
     tested in order: 'km' or 'kilometer' (as is), 'meter' (/1000), 'mile'
-    (*1.60934). With ``strict`` a negative text is rejected and the 700 limit
-    applies after conversion.
+    (*1.60934). With ``reject_negative`` a negative text gives null; with
+    ``limit_converted`` the 700 limit applies after conversion.
     """
     v = F.lower(strip_ws(_col(c)))
     digits = F.regexp_replace(v, r"[^0-9.]", "")
@@ -68,19 +68,18 @@ def normalize_depth(c: Column | str, strict: bool = False) -> Column:
            .when(v.contains("meter"), num / F.lit(METRES_PER_KM))
            .when(v.contains("mile"), num * F.lit(KM_PER_MILE))
            .otherwise(num))
-    if strict:
-        ok = (km <= MAX_DEPTH_KM) & ~v.startswith("-")
-    else:
-        ok = num <= MAX_DEPTH_KM
+    ok = (km if limit_converted else num) <= MAX_DEPTH_KM
+    if reject_negative:
+        ok = ok & ~v.startswith("-")
     return rnd(F.when(ok, km), 2)
 
 
-def coordinate_invalid(c: Column | str) -> Column:
+def coordinate_invalid(c: Column | str, most: float | None = None) -> Column:
     """A hand-typed coordinate is invalid when missing, a missing-value token, not
-    a plain decimal, or negative."""
+    a plain decimal, or negative; with ``most``, beyond it on either side instead."""
     t = F.lower(strip_ws(_col(c)))
     value = plain_decimal(t)
-    return (t.isNull() | t.isin(*MISSING_TOKENS) | value.isNull() | (value < 0))
+    return (t.isNull() | t.isin(*MISSING_TOKENS) | value.isNull() | (value < 0 if most is None else F.abs(value) > most))
 
 
 def number_invalid(c: Column | str) -> Column:

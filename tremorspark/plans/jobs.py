@@ -10,6 +10,7 @@ shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tremorspark.functions import geo, text, timeparse
 from tremorspark.functions.numeric import nan_to_null
 from tremorspark.operators import (cleaning, distributions, filters, matching, projection, quality, reports,
                                    statistics)
-from tremorspark.plans import cleaners, exporting, feed, loading
+from tremorspark.plans import cleaners, corrections, exporting, feed, loading
 from tremorspark.session import run_dir, utc_session
 from tremorspark.sources import landed, pages
 from tremorspark.sources.schemas import RAW_FEED_SCHEMA
@@ -258,12 +259,9 @@ def region_from_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing rows naming the country; reports how many were set aside."""
-    listing = _raw(spark, data_dir, "emsc_listing")
-    outside = listing.agg(F.count_if(cleaners.outside_country("region"))).first()[0]
-    log.info("filter_country: %s rows outside Japan removed", outside)
-    kept, _ = cleaners.keep_country_rows(listing, "region")
-    return kept
+    """Listing rows naming the country. The number of rows set aside is written beside them."""
+    kept, counts = cleaners.keep_country_rows(_raw(spark, data_dir, "emsc_listing"), "region")
+    return _write_with_removals(spark, kept, "in_country", lambda: {"outside Japan": counts.get["outside_country"]})
 
 
 def distance_to_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,6 +280,18 @@ def _write_parquet(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _write_with_removals(spark: SparkSession, df: DataFrame, job: str, removed: Callable[[], dict[str, int]]) -> DataFrame:
+    """Write a job's rows, and in the folder ``removed`` beside them how many rows were
+    removed for which reason. ``removed`` is asked once the rows are written, from
+    counts taken on the way. Returns the written rows."""
+    folder = run_dir(spark, job)
+    df.write.mode("errorifexists").parquet(f"{folder}/rows")
+    counts = removed()
+    spark.createDataFrame(list(counts.items()), "reason string, rows long").coalesce(1).write.parquet(f"{folder}/removed")
+    log.warning("%s: rows removed: %s", job, counts)
+    return spark.read.parquet(f"{folder}/rows")
+
+
 def ingest_usgs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed with its fixed schema and write it as a typed table."""
     raw = _raw(spark, data_dir, "usgs_feed")
@@ -301,10 +311,8 @@ def clean_geofon(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_emsc(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = _raw(spark, data_dir, "emsc_listing")
     cleaned, before, after = cleaners.clean_emsc(listing)
-    out = _write_parquet(spark, cleaned, "emsc_cleaned")
-    log.info("emsc listing: %s duplicate rows removed, %s rows outside Japan removed",
-             before.get["rows_in"] - after.get["rows_in"], after.get["outside_country"])
-    return out
+    return _write_with_removals(spark, cleaned, "emsc_cleaned", lambda: {
+        "duplicate": before.get["rows_in"] - after.get["rows_in"], "outside Japan": after.get["outside_country"]})
 
 
 def clean_messy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,6 +326,18 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_parquet(spark, cleaners.cleaning_report(*inputs), "cleaning_report")
 
 
+def rule_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known fault of a cleaning rule, the rows examined and those that its correction
+    changes. The changed rows are written with their old and corrected values."""
+    inputs = [_raw(spark, data_dir, name) for name in ("messy_reports", "geofon_pages", "emsc_listing", "usgs_feed")]
+    examined = {f"{kind}_{rule}": F.count_if((F.col("rule") == rule) & (F.col("changed") | F.lit(kind == "rows")))
+                for rule in corrections.RULES for kind in ("rows", "changed")}
+    compared, counts = cleaners.observe(corrections.compare_rules(*inputs), **examined)
+    compared.where("changed").drop("changed").write.partitionBy("rule").parquet(run_dir(spark, "corrected_rows"))
+    return spark.createDataFrame([(rule, counts.get[f"rows_{rule}"], counts.get[f"changed_{rule}"]) for rule in corrections.RULES],
+                                 "rule string, rows long, changed long")
+
+
 def geofon_month_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaners.month_classes(cleaners.clean_geofon(_raw(spark, data_dir, "geofon_listing")))
 
