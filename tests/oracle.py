@@ -36,7 +36,7 @@ def _norm(v):
             return None
         return v
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat(sep=" ")
+        return (v.astimezone(dt.timezone.utc) if v.tzinfo else v).replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
@@ -73,11 +73,16 @@ def compare(spark_df, sql: str, data_dir: str, tol: float = 1e-9, ordered: bool
     """None when the rows match as multisets (and in order when ``ordered``),
     otherwise a description of the first difference."""
     got_cols = spark_df.columns
-    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
-    want_cols, want_raw = duck_rows(sql, data_dir)
-    want = [tuple(_norm(v) for v in r) for r in want_raw]
+    want_cols, want = duck_rows(sql, data_dir)
     if [c.lower() for c in got_cols] != [c.lower() for c in want_cols]:
         return f"columns differ: {got_cols} vs {want_cols}"
+    return compare_rows(spark_df.collect(), want, tol, ordered)
+
+
+def compare_rows(got, want, tol: float = 1e-9, ordered: bool = False) -> str | None:
+    """Like ``compare``, for rows at hand."""
+    got = [tuple(_norm(v) for v in r) for r in got]
+    want = [tuple(_norm(v) for v in r) for r in want]
     if len(got) != len(want):
         return f"row counts differ: {len(got)} vs {len(want)}"
     if not ordered:

@@ -40,6 +40,18 @@ def test_search_filters_reach_the_scan(spark, small_dir):
     assert pushed and "time" in pushed[0] and "magnitude" in pushed[0] and "latitude" in pushed[0]
 
 
+@pytest.mark.parametrize("name, column", [("strong_depth_means", "magnitude"), ("strong_counts_by_source", "magnitude"),
+                                          ("strong_depth_box_stats", "magnitude"), ("zone_density", "latitude"), ("density_matrix", "longitude")])
+def test_report_filters_reach_the_scan(spark, small_dir, name, column):
+    pushed = [line for line in _plan(getattr(jobs, name)(spark, small_dir)).splitlines() if "PushedFilters" in line]
+    assert pushed and all(f"GreaterThanOrEqual({column}" in line for line in pushed)
+
+
+def test_landed_lines_are_mapped_once(spark, small_dir):
+    plan = _plan(jobs.load_audit(spark, small_dir))
+    assert "landed_rows" not in plan and plan.count("mapped-lines") <= 2
+
+
 def test_reports_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.daily_activity(spark, small_dir))
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]

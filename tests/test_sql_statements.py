@@ -3,7 +3,7 @@ on the sf0.01 tables and on the small tables with odd rows."""
 
 import pytest
 
-from tests.oracle import compare
+from tests.oracle import compare, compare_rows, duck_rows
 from tremorspark.operators import sql as statements
 from tremorspark.plans import jobs
 
@@ -25,9 +25,8 @@ def test_matches_statement_on_odd_rows(spark, odd_dir, name):
 
 
 def test_statements_do_not_depend_on_the_session_time_zone(mid_dir):
-    from tests.oracle import duck_rows
     for name in NAMES:
         sql = statements.statement(name)
-        utc = sorted(duck_rows(sql, mid_dir, "UTC")[1], key=repr)
-        tokyo = sorted(duck_rows(sql, mid_dir, "Asia/Tokyo")[1], key=repr)
-        assert utc == tokyo, name
+        # Sums in parallel may differ in the last digit.
+        diff = compare_rows(duck_rows(sql, mid_dir, "UTC")[1], duck_rows(sql, mid_dir, "Asia/Tokyo")[1])
+        assert diff is None, f"{name}: {diff}"

@@ -1,6 +1,7 @@
 """Statistics on small hand-built catalogs, and exact quantile, histogram and
 box-plot figures checked against a brute-force NumPy computation."""
 
+import datetime as dt
 import random
 
 import numpy as np
@@ -151,3 +152,22 @@ def test_month_category_stats_dense_grid(spark):
     assert got == {("May", "Weak"): (2, 3.25, 10.0), ("May", "Moderate"): (0, None, None),
                    ("May", "Strong"): (0, None, None), ("June", "Weak"): (0, None, None),
                    ("June", "Moderate"): (0, None, None), ("June", "Strong"): (1, 6.5, 20.0)}
+
+
+def test_running_counts_over_many_distinct_values(spark):
+    rnd = random.Random(4)
+    rows = [(g, rnd.choice([rnd.uniform(0, 1), rnd.expovariate(1e-9), 7.0, -0.5])) for g in ("a", "b", None) for _ in range(3000)]
+    counts = spark.createDataFrame(rows, "g string, v double").groupBy("g", "v").agg(F.count("*").alias("n"))
+    found = quantiles.with_running_count(counts, ["g"], "v", "n", "upto").collect()
+    for group in ("a", "b", None):
+        upto = 0
+        for r in sorted((r for r in found if r["g"] == group), key=lambda r: r["v"]):
+            upto += r["n"]
+            assert r["upto"] == upto
+        assert upto == 3000
+
+
+def test_natural_keys_that_differ_in_case_or_accents_repeat(spark):
+    rows = [{"id": i, "source": s, "time": dt.datetime(2025, 9, 1)} for i, s in enumerate(["Ōmine", "OMINE", "omine", "other", None, None])]
+    found = {r["rule"]: r["violations"] for r in quality.check_constraints(catalog_df(spark, rows)).collect()}
+    assert (found["natural_key_unique"], found["source_not_null"], found["id_unique"]) == (3, 2, 0)

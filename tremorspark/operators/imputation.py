@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorspark.functions.numeric import exact_sum
+from tremorspark.operators.joins import join_per_key
+from tremorspark.operators.quantiles import with_running_count
 
 _C, _V, _N = "_column", "_value", "_count"
 
@@ -27,8 +29,8 @@ def column_statistics_row(df: DataFrame, mean_cols: Sequence[str], median_cols:
     pairs = F.array(*[F.struct(F.lit(c).alias(_C), F.col(c).cast("double").alias(_V)) for c in cols])
     vc = (df.select(F.inline(pairs)).where(F.col(_V).isNotNull())
             .groupBy(_C, _V).agg(F.count(F.lit(1)).alias(_N)))
-    ordered = Window.partitionBy(_C).orderBy(_V).rowsBetween(Window.unboundedPreceding, 0)
-    vc = vc.withColumn("_cum", F.sum(_N).over(ordered)).withColumn("_total", F.sum(_N).over(Window.partitionBy(_C)))
+    totals = vc.groupBy(_C).agg(F.sum(_N).alias("_total"))
+    vc = join_per_key(with_running_count(vc, [_C], _V, _N, "_cum"), totals, [_C])
     h = (F.col("_total") - 1) * F.lit(0.5)
     start = F.col("_cum") - F.col(_N)
 

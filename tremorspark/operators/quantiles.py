@@ -3,10 +3,10 @@
 Exact percentiles are computed from a table of value counts per group rather
 than by holding every value of a group in one task: the rows are first reduced to
 ``(group, value, count)`` with a hash aggregate (map-side partial), then a running
-count per group locates the ranks around each percentile. Memory per group is
-bounded by the number of distinct values (a few hundred for one-decimal
-magnitudes), not by the number of rows, so a source holding a third of all rows
-costs no more than any other.
+count per group locates the ranks around each percentile. A column may have very many
+distinct values, so they are not put in order all at once: a sketch of the distinct values
+cuts each group into ranges of about equal size, each range is ordered by itself, and the
+ranges' totals are added up. The result is exact, wherever the sketch cuts.
 """
 
 from __future__ import annotations
@@ -21,16 +21,31 @@ from tremorspark.operators.joins import join_per_key
 _V, _N, _CUM, _TOTAL = "_value", "_count", "_cum_end", "_total"
 
 
+RANGES = 64
+
+
+def with_running_count(counts: DataFrame, groups: Sequence[str], value: str, n: str, out: str) -> DataFrame:
+    """``counts`` (one row per group and value) with the sum of ``n`` up to each value, itself included."""
+    cuts = [i / RANGES for i in range(1, RANGES)]
+    ranges = counts.groupBy(*groups).agg(F.percentile_approx(value, cuts, 1000).alias("_cuts"))
+    cut = join_per_key(counts, ranges, groups) if groups else counts.crossJoin(F.broadcast(ranges))
+    cut = cut.withColumn("_range", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
+    totals = cut.groupBy(*groups, "_range").agg(F.sum(n).alias("_sum"))
+    before = F.sum("_sum").over(Window.partitionBy(*groups).orderBy("_range")) - F.col("_sum")
+    totals = totals.withColumn("_before", before).drop("_sum")
+    inside = Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return join_per_key(cut, totals, [*groups, "_range"]).withColumn(out, F.col("_before") + F.sum(n).over(inside)) \
+        .drop("_range", "_before")
+
+
 def value_counts(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     """(groups..., _value, _count, _cum_end, _total) for non-null values, with the
     running count in ascending value order."""
     vc = (df.where(F.col(value).isNotNull())
             .groupBy(*groups, F.col(value).alias(_V))
             .agg(F.count(F.lit(1)).alias(_N)))
-    ordered = Window.partitionBy(*groups).orderBy(_V).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*groups)
-    return (vc.withColumn(_CUM, F.sum(_N).over(ordered))
-              .withColumn(_TOTAL, F.sum(_N).over(whole)))
+    totals = vc.groupBy(*groups).agg(F.sum(_N).alias(_TOTAL))
+    return join_groups(with_running_count(vc, groups, _V, _N, _CUM), totals, groups)
 
 
 def _value_at(pos: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorspark.functions.numeric import exact_mean, ratio, rnd
@@ -17,6 +17,10 @@ STRONG_MAGNITUDE = 5.0
 SHALLOW_DEPTH_KM = 70.0
 
 
+def strong_predicate(mag_limit: float = STRONG_MAGNITUDE) -> Column:
+    return F.col("magnitude") >= mag_limit
+
+
 def strong_depth_means(cat: DataFrame, mag_limit: float = STRONG_MAGNITUDE) -> DataFrame:
     """Mean depth (1 decimal) of strong reports per source, plus an overall row
     whose source is null; one pass with a rollup."""
@@ -201,9 +205,9 @@ def date_coverage(cat: DataFrame) -> DataFrame:
 def strong_depth_box_stats(cat: DataFrame, mag_limit: float = STRONG_MAGNITUDE) -> DataFrame:
     """Box-plot figures of depth for strong reports per source, plus an overall
     row with null source."""
-    strong = cat.where((F.col("magnitude") >= mag_limit) & F.col("depth").isNotNull())
-    per_source = quantiles.box_stats(strong, "depth", ["source"])
-    overall = quantiles.box_stats(strong, "depth", []).select(
-        F.lit(None).cast("string").alias("source"), *quantiles.BOX_COLUMNS)
-    return per_source.select("source", *quantiles.BOX_COLUMNS).unionByName(overall) \
-                     .orderBy(F.col("source").asc_nulls_last())
+    strong = cat.where(strong_predicate(mag_limit) & F.col("depth").isNotNull())
+    # Each report counts for its source and once more for the overall row.
+    groups = F.array(F.struct(F.lit(False).alias("overall"), "source"), F.struct(F.lit(True).alias("overall"), F.lit(None).cast("string").alias("source")))
+    rows = strong.select("depth", F.inline(groups))
+    return quantiles.box_stats(rows, "depth", ["overall", "source"]) \
+        .orderBy("overall", F.col("source").asc_nulls_last()).select("source", *quantiles.BOX_COLUMNS)

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorspark.functions import geo, text, timeparse
+from tremorspark.functions import classify, geo, text, timeparse
 from tremorspark.functions.numeric import nan_to_null
 from tremorspark.operators import (cleaning, distributions, filters, matching, projection, quality, reports,
                                    statistics)
@@ -60,7 +60,7 @@ def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.zone_density(_catalog(spark, data_dir))
+    return reports.zone_density(_catalog(spark, data_dir, where=classify.in_zone_box(F.col("latitude"), F.col("longitude"))))
 
 
 def distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def source_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- statistics
 
 def strong_depth_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.strong_depth_means(_catalog(spark, data_dir))
+    return statistics.strong_depth_means(_catalog(spark, data_dir, where=statistics.strong_predicate()))
 
 
 def weak_ratio_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def weak_ratio_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strong_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.strong_counts_by_source(_catalog(spark, data_dir))
+    return statistics.strong_counts_by_source(_catalog(spark, data_dir, where=statistics.strong_predicate()))
 
 
 def strong_shallow_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,11 +211,11 @@ def depth_zone_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strong_depth_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.strong_depth_box_stats(_catalog(spark, data_dir))
+    return statistics.strong_depth_box_stats(_catalog(spark, data_dir, where=statistics.strong_predicate()))
 
 
 def density_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.density_matrix(spark, _catalog(spark, data_dir))
+    return distributions.density_matrix(spark, _catalog(spark, data_dir, where=classify.in_zone_box(F.col("latitude"), F.col("longitude"))))
 
 
 def distance_strip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,19 +389,19 @@ def infer_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_times_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed.parse_times_by_file(_raw(spark, data_dir, "landed_rows"))
+    return landed.parse_times_by_file(_raw(spark, data_dir, "landed_rows"), staging=run_dir(spark, "mapped-lines"))
 
 
 def normalize_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.normalize_catalog(_raw(spark, data_dir, "landed_rows"))
+    return loading.normalize_catalog(_raw(spark, data_dir, "landed_rows"), staging=run_dir(spark, "mapped-lines"))
 
 
 def normalize_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.normalize_damaged_files(_raw(spark, data_dir, "landed_rows"))
+    return loading.normalize_damaged_files(_raw(spark, data_dir, "landed_rows"), staging=run_dir(spark, "mapped-lines"))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = loading.normalize_damaged(_raw(spark, data_dir, "landed_rows"))
+    rows = loading.normalize_damaged(_raw(spark, data_dir, "landed_rows"), staging=run_dir(spark, "mapped-lines"))
     return quality.load_audit(rows)
 
 
@@ -416,7 +416,7 @@ def append_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     utc_session(spark)
     run = run_dir(spark, "append_catalog")
     store = _working_catalog(spark, data_dir, run)
-    batch = loading.normalize_landed(_raw(spark, data_dir, "landed_rows"))
+    batch = loading.normalize_landed(_raw(spark, data_dir, "landed_rows"), staging=run_dir(spark, "mapped-lines"))
     added = loading.append_batch(store, batch, f"{run}/staging")
     log.info("append_catalog: %s reports added", added)
     return store.read()
@@ -455,7 +455,7 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     utc_session(spark)
     run = run_dir(spark, "load_and_report")
     store = _working_catalog(spark, data_dir, run)
-    batch = loading.normalize_landed(_raw(spark, data_dir, "landed_rows"))
+    batch = loading.normalize_landed(_raw(spark, data_dir, "landed_rows"), staging=run_dir(spark, "mapped-lines"))
     loading.append_batch(store, batch, f"{run}/staging")
     merged = store.read()
     statuses = exporting.export_reports(spark, merged, f"{run}/reports")

@@ -52,8 +52,8 @@ def merge_batch(store: loading.CatalogStore, staging_root: str):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.note_months(batch)
-        normalized = loading.normalize_landed(batch)
         staging = f"{staging_root}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        normalized = loading.normalize_landed(batch, staging=f"{staging}-lines")
         added = loading.append_batch(store, normalized, staging)
         log.info("incremental ingest: micro-batch %s added %s reports", batch_id, added)
 
