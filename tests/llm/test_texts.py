@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+import time
 import uuid
 import zlib
 from collections import Counter
@@ -134,10 +135,10 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer):
 def test_section_tokens_add_up(docs, none, tokenizer):
     plain = Tokenizer.from_file(tokenizer)
     sums = Counter()
-    for row in section_tokens.count_section_tokens(docs, section_tokens.line_sections(F.col("text")), tokenizer).collect():
+    for row in section_tokens.count_section_tokens(docs, tokenizer).collect():
         sums[row["doc_id"]] += row["n_tokens"]
     assert sums == Counter({i: n for i, t in enumerate(TEXTS) if (n := len(plain.encode(t or "", add_special_tokens=False).ids))})
-    assert section_tokens.count_section_tokens(none, section_tokens.line_sections(F.col("text")), tokenizer).count() == 0
+    assert section_tokens.count_section_tokens(none, tokenizer).count() == 0
 
 
 def test_a_crossing_token_goes_to_the_section_with_most_of_it():
@@ -295,3 +296,68 @@ def test_fingerprints_use_every_term_of_the_band(spark):
     assert all(found[i] == found[i + 60] for i in range(60)) and len({found[i] for i in range(60)}) == 60
     pairs = spark.createDataFrame([(found[200], found[201]), (found[200], found[202]), (found[200], found[0])], "a string, b string")
     assert [r[0] for r in pairs.select(lexicon_fingerprints.likeness(F.col("a"), F.col("b"))).collect()] == [0.0, 1.0, 0.0]
+
+
+def test_each_token_goes_to_the_line_that_holds_most_of_it(spark, tokenizer):
+    plain, draw = Tokenizer.from_file(tokenizer), random.Random(8)
+    texts = ["", "\n\n", "one line", *("".join(draw.choices(["a", "be ", "\n", "\n\n", "é日", " ", ".", "\n \n"], k=draw.randrange(40))) for _ in range(300))]
+    expected = []
+    for key, text in enumerate(texts):
+        spans, at = [], 0
+        for line in text.split("\n"):
+            spans += [(at, at + len(line))] if line else []
+            at += len(line) + 1
+        counts = Counter()
+        for begin, end in plain.encode(text, add_special_tokens=False).offsets:
+            shared = [min(end, b) - max(begin, a) for a, b in spans]
+            counts[shared.index(max(shared)) if shared and max(shared) > 0 else None] += 1
+        expected += [(key, i, *span, counts[i]) for i, span in enumerate(spans)] + ([(key, None, None, None, counts[None])] if counts[None] else [])
+    found = section_tokens.count_section_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_special_tokens_in_a_text_are_encoded_as_such(tokenizer):
+    assert encoder(read_tokenizer(tokenizer)).ids(["a <|endoftext|> b"])[0].tolist() == Tokenizer.from_file(tokenizer).encode(
+        "a <|endoftext|> b", add_special_tokens=False).ids
+
+
+def test_very_long_runs_take_seconds(spark, tokenizer):
+    # Made-up texts: a million digits, a million letters beside an at sign, and 100,000 lines.
+    texts = ["1.2.3." + "7" * 1_000_000, "x@y " + "a" * 1_000_000, "line\n" * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time.perf_counter()
+    assert personal_data.find_personal_data(docs).agg(F.sum("n_email"), F.sum("n_ip")).first()[:] == (0, 0)
+    assert section_tokens.count_section_tokens(docs.where("doc_id = 2"), tokenizer).count() == 100_001
+    assert time.perf_counter() - start < 60
+
+
+def test_patterns_equal_their_plain_forms():
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    draw = random.Random(1)
+    for _ in range(20_000):
+        text = "".join(draw.choices(["a", "@", ".", "1", "25", "-", " ", "b.c", "0", "%"], k=draw.randrange(20)))
+        plain = [(m.start(), m.end(), "email") for m in email.finditer(text)]
+        plain += [(m.start(), m.end(), "ip") for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert sorted(plain) == sorted(s for s in personal_data.pattern_spans(text) if s[2] in ("email", "ip")), text
+
+
+def test_stop_words_count_only_in_languages_of_the_list(spark):
+    text = " ".join(f"слово{i}" for i in range(60))  # made-up words
+    docs = spark.createDataFrame([(1, text, "ru"), (2, text, "en"), (3, text, None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in quality_rules.keep_good(docs, language="lang").collect()} == {1, 3}
+    assert quality_rules.keep_good(docs).count() == 0
+
+
+def test_repeated_captures_stay_apart(spark):
+    captures = spark.createDataFrame([(1, "http://a.com/", None)] * 3, "page_id long, url string, fetched_at timestamp_ntz")
+    changes = spark.createDataFrame([], "list string, pattern string, action string, changed_at timestamp_ntz")
+    assert url_lists.judge_captures(captures, changes).count() == 3
+
+
+def test_records_are_dated(spark):
+    folder = _folder(spark)
+    pages = spark.createDataFrame([(1, "u", "x", "2024-02-03 04:05:06"), (2, "u", "y", None)], "page_id long, url string, html string, day string")
+    web_archives.write_archive(pages.withColumn("at", F.col("day").cast("timestamp_ntz")), folder, fetched_at="at")
+    dates = {r["key"]: r["date"] for r in web_archives.read_archive(spark, folder).collect()}
+    assert dates["1"] == "2024-02-03T04:05:06Z" and re.fullmatch(r"20\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ", dates["2"])

@@ -43,13 +43,12 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of every document, from one encoding of the whole text."""
-    docs = _documents(spark, data_dir)
-    return section_tokens.count_section_tokens(docs, section_tokens.line_sections(F.col("text")), _tokenizer())
+    return section_tokens.count_section_tokens(_documents(spark, data_dir), _tokenizer())
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality figures and verdict of every document."""
-    judged = quality_rules.apply_rules(_documents(spark, data_dir).select("doc_id", "text"))
+    judged = quality_rules.apply_rules(_documents(spark, data_dir).select("doc_id", "text", "lang"), language="lang")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 

@@ -26,8 +26,9 @@ from tremorspark.llm.span_model import KINDS, Stretch, best_segments, passes_luh
 
 Span = tuple[int, int, str]  # start, end (exclusive), kind
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A run of characters that could begin an address, and the rest of the address if it follows. Each run is tried once, however long.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
+IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: A chunk with a digit or an at sign, or a written-out one between two words.
@@ -42,13 +43,18 @@ def _digits(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
 
 
+def _is_byte(number: str) -> bool:
+    digits = number.lstrip("0")
+    return len(digits) <= 3 and int(digits or "0") <= 255
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Matches of the four patterns that pass their checks, per kind leftmost first."""
     out: list[Span] = []
     if "@" in text:
-        out += [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)]
+        out += [(m.start(), m.end(), "email") for m in EMAIL.finditer(text) if m[1]]
     if _HAS_DIGIT.search(text):
-        out += [(m.start(), m.end(), "ip") for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        out += [(m.start(), m.end(), "ip") for m in IP.finditer(text) if m[1] and all(map(_is_byte, m[0].split(".")))]
         out += [(m.start(), m.end(), "card") for m in CARD.finditer(text) if 14 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
         out += [(m.start(), m.end(), "phone") for m in PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
     return sorted(out, key=lambda s: (s[0], KINDS.index(s[2])))

@@ -22,7 +22,7 @@ from tremorspark.llm.words import BLANKS, words
 
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of the languages in ``STOP_WORD_LANGUAGES``.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "that", "is", "with", "for", "be", "have",
     "le", "la", "les", "de", "des", "et", "en", "un", "une", "que", "est", "pour",
@@ -30,10 +30,12 @@ STOP_WORDS = (
     "el", "los", "las", "del", "y", "por", "con", "una", "para", "es",
 )
 
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+
 
 @dataclass(frozen=True)
 class Rule:
-    """``measure`` must lie between ``least`` and ``most``, both included."""
+    """``measure`` must lie between ``least`` and ``most``, both included; a null one passes."""
 
     name: str
     measure: str
@@ -75,9 +77,12 @@ def _covered(starts: Column) -> Column:
     return seen["covered"].cast("long")
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+def measure(docs: DataFrame, text: str = "text", language: str | None = None) -> DataFrame:
     """``docs`` with one column per figure that a rule can name.
 
+    Stop words are counted in texts whose ``language`` column names a language that the
+    list covers, and are null elsewhere; without such a column, in all texts.
+
     ``n_repeat_words`` counts the words that lie in a three-word window found at
     least twice in the text. Windows are compared by a 64-bit hash. Each step that
     later ones use more than once is a column of its own, so it is computed once.
@@ -108,7 +113,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": _count_of(SYMBOLS, whole),
         "n_dup_lines": (n_lines - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.coalesce(_covered(F.col("_starts")), F.lit(0).cast("long")),
-        "n_stop_words": F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long"),
+        "n_stop_words": F.when(F.lit(True) if language is None else F.col(f"`{language}`").isin(*STOP_WORD_LANGUAGES),
+                               F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long")),
         "bullet_line_share": _ratio(F.size(F.filter("_lines", starts("-*•"))), n_lines),
         "ellipsis_line_share": _ratio(F.size(F.filter("_lines", lambda line: F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…"))), n_lines),
     })
@@ -125,23 +131,24 @@ def passes(rules: Sequence[Rule]) -> Column:
     held = F.lit(True)
     for rule in rules:
         if rule.least is not None:
-            held = held & (F.col(rule.measure) >= F.lit(rule.least))
+            held = held & F.coalesce(F.col(rule.measure) >= F.lit(rule.least), F.lit(True))
         if rule.most is not None:
-            held = held & (F.col(rule.measure) <= F.lit(rule.most))
+            held = held & F.coalesce(F.col(rule.measure) <= F.lit(rule.most), F.lit(True))
     return held
 
 
 def apply_rules(docs: DataFrame, text: str = "text", base: Sequence[Rule] = BASE_RULES,
-                quality: Sequence[Rule] = QUALITY_RULES) -> DataFrame:
+                quality: Sequence[Rule] = QUALITY_RULES, language: str | None = None) -> DataFrame:
     """``docs`` with its figures, ``base_failed`` and ``kept``."""
-    judged = measure(docs, text).withColumn("base_failed", ~passes(base))
+    judged = measure(docs, text, language).withColumn("base_failed", ~passes(base))
     return judged.withColumn("kept", ~F.col("base_failed") & passes(quality))
 
 
-def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, text: str = "text", language: str | None = None) -> DataFrame:
     """The rows of ``docs`` that every rule keeps, with their own columns only."""
-    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(text).alias("_judged"))
+    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(text).alias("_judged"),
+                        F.lit(None).cast("string").alias("_language") if language is None else F.col(f"`{language}`").alias("_language"))
     # The running number is always 0 or more. Spark does not move a filter below it, which
     # would repeat the steps of every figure inside the filter.
-    judged = apply_rules(named, "_judged").withColumn("_row_number", F.monotonically_increasing_id())
+    judged = apply_rules(named, "_judged", language=None if language is None else "_language").withColumn("_row_number", F.monotonically_increasing_id())
     return judged.where(F.col("kept") & (F.col("_row_number") >= 0)).select("_row.*")

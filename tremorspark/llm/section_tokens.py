@@ -27,14 +27,21 @@ from pyspark.sql import functions as F
 from tremorspark.llm.encoding import encoder, read_tokenizer, slices_by_length
 
 
-def line_sections(text: Column) -> Column:
-    """The non-empty lines of ``text`` as sections (start, end), numbered from 0."""
-    lengths = F.transform(F.split(text, "\n"), lambda line: F.char_length(line))
-    spans = F.aggregate(
-        lengths, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans")),
-        lambda acc, n: F.struct((acc["at"] + n + 1).alias("at"), F.concat(
-            acc["spans"], F.array(F.struct(acc["at"].alias("start"), (acc["at"] + n).alias("end")))).alias("spans")))
-    return F.filter(spans["spans"], lambda s: s["end"] > s["start"])
+def line_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where the non-empty lines of ``text`` start and end."""
+    lengths = np.fromiter(map(len, text.split("\n")), np.int64)
+    ends = np.cumsum(lengths + 1) - 1
+    return (ends - lengths)[lengths > 0], ends[lengths > 0]
+
+
+def list_spans(sections: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of a list of sections, made disjoint: a section begins at the end of those before it."""
+    spans = [s for s in sections or [] if s and s["start"] is not None and s["end"] is not None]
+    starts = np.array([s["start"] for s in spans], np.int64)
+    if not spans:
+        return starts, starts
+    ends = np.maximum.accumulate(np.array([s["end"] for s in spans], np.int64))
+    return np.maximum(starts, np.concatenate([[0], ends[:-1]])), ends
 
 
 def owners(token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -58,13 +65,13 @@ def owners(token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return owner
 
 
-def count_section_tokens(docs: DataFrame, sections: Column, tokenizer_file: str, key: str = "doc_id",
+def count_section_tokens(docs: DataFrame, tokenizer_file: str, sections: Column | None = None, key: str = "doc_id",
                          text: str = "text") -> DataFrame:
     """``key``, ``section`` (its place in the list, null for none), ``start``, ``end``
     and ``n_tokens`` for each section of each document.
 
     ``sections`` is an array of structs with the character positions ``start`` and
-    ``end`` (exclusive) in ascending order.
+    ``end`` (exclusive) in ascending order. Without it, the non-empty lines are the sections.
     """
     definition = read_tokenizer(tokenizer_file)
     key_type = docs.select(F.col(f"`{key}`").alias("key")).schema[0].dataType.simpleString()
@@ -73,27 +80,23 @@ def count_section_tokens(docs: DataFrame, sections: Column, tokenizer_file: str,
         encode = encoder(definition)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            lists = batch.column(2)
             for begin, stop in slices_by_length(texts):
                 rows, places, first, after, counts = [], [], [], [], []
                 for i, token_ends in enumerate(encode.token_ends(texts[begin:stop]), begin):
-                    spans = [s for s in lists[i].as_py() or [] if s and s["start"] is not None and s["end"] is not None]
-                    starts = np.array([s["start"] for s in spans], np.int64)
-                    ends = np.maximum.accumulate(np.array([s["end"] for s in spans], np.int64)) if spans else starts
-                    starts = np.maximum(starts, np.concatenate([[0], ends[:-1]])) if spans else starts
-                    found = np.bincount(owners(token_ends, starts, ends) + 1, minlength=len(spans) + 1)
-                    outside = [0] if found[0] else []
-                    shown = [*outside, *range(1, len(spans) + 1)]
-                    rows += [i] * len(shown)
-                    places += [j - 1 if j else None for j in shown]
-                    first += [int(starts[j - 1]) if j else None for j in shown]
-                    after += [int(ends[j - 1]) if j else None for j in shown]
-                    counts += found[shown].tolist()
+                    starts, ends = line_spans(texts[i]) if sections is None else list_spans(batch.column(2)[i].as_py())
+                    found = np.bincount(owners(token_ends, starts, ends) + 1, minlength=len(starts) + 1)
+                    shown = np.arange(0 if found[0] else 1, len(starts) + 1)
+                    rows.append(np.full(len(shown), i))
+                    places.append(shown - 1)
+                    first.append(np.concatenate([[-1], starts])[shown])
+                    after.append(np.concatenate([[-1], ends])[shown])
+                    counts.append(found[shown])
+                places = np.concatenate(places)
+                own = [pa.array(values, pa.int32(), mask=places < 0) for values in (places, np.concatenate(first), np.concatenate(after))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(first, pa.int32()),
-                     pa.array(after, pa.int32()), pa.array(counts, pa.int64())],
+                    [batch.column(0).take(pa.array(np.concatenate(rows))), *own, pa.array(np.concatenate(counts), pa.int64())],
                     names=["key", "section", "start", "end", "n_tokens"])
 
-    rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), sections.alias("sections"))
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), *([] if sections is None else [sections.alias("sections")]))
     counted = rows.mapInArrow(count, f"key {key_type}, section int, start int, end int, n_tokens long")
     return counted.withColumnRenamed("key", key)

@@ -17,7 +17,7 @@ slash at the end. An entry keeps its own dates, however else it is also spelled.
 Odd rows: entries without a pattern, action or date are ignored; those with a query
 string match nothing, since a URL's query is not looked up; changes on the same
 date count once, a removal last; captures without a URL or fetch time match nothing
-and stay in the result; repeated captures are judged alike; clashing column names are
+and stay in the result; repeated captures are rows of their own and judged alike; clashing column names are
 replaced.
 """
 
@@ -65,11 +65,12 @@ def lookup_names(url: Column) -> Column:
 def judge_captures(captures: DataFrame, changes: DataFrame, key: str = "page_id", url: str = "url",
                    fetched_at: str = "fetched_at") -> DataFrame:
     """``key``, ``url``, ``fetched_at``, ``blocked`` and ``lists`` (those with an active entry, sorted)."""
-    rows = captures.select(F.col(f"`{key}`").alias("key"), F.col(f"`{url}`").alias("url"), F.col(f"`{fetched_at}`").alias("at"))
+    rows = captures.select(F.col(f"`{key}`").alias("key"), F.col(f"`{url}`").alias("url"), F.col(f"`{fetched_at}`").alias("at"),
+                           F.monotonically_increasing_id().alias("row"))
     names = rows.select("*", F.explode_outer(lookup_names(F.col("url"))).alias("name"))
     active = validity_intervals(changes).withColumn("entry", entry_name(F.col("pattern")))
     found = names.join(active, (F.col("name") == F.col("entry")) & (F.col("at") >= F.col("valid_from"))
                        & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to"))), "left")
-    judged = found.groupBy("key", "url", "at").agg(F.sort_array(F.collect_set("list")).alias("lists"))
+    judged = found.groupBy("row", "key", "url", "at").agg(F.sort_array(F.collect_set("list")).alias("lists"))
     return judged.select(F.col("key").alias(key), F.col("url").alias(url), F.col("at").alias(fetched_at),
                          (F.size("lists") > 0).alias("blocked"), "lists")

@@ -30,6 +30,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -105,13 +106,13 @@ class Package:
         return self._bytes(self.begin(name) + offset, size - offset if length is None else length)
 
 
-def record_bytes(key: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
+def record_bytes(key: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """A compressed WARC record. A revisit keeps the HTTP header, with the payload's length, alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if refers_to is not None else 'response'}",
             f"WARC-Record-ID: <urn:record:{'' if key is None else key}>",
-            "WARC-Target-URI: " + " ".join((url or "").split()), "Content-Type: application/http;msgtype=response",
+            f"WARC-Date: {date}", "WARC-Target-URI: " + " ".join((url or "").split()), "Content-Type: application/http;msgtype=response",
             f"WARC-Payload-Digest: sha256:{digest}", f"Content-Length: {len(block)}"]
     if refers_to is not None:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -120,30 +121,36 @@ def record_bytes(key: str | None, url: str | None, payload: bytes, digest: str,
 
 
 def parse_record(data: bytes) -> dict:
-    """Key, URL, type, reference, digest, length and payload (None for revisits) of a record."""
+    """Key, date, URL, type, reference, digest, length and payload (None for revisits) of a record."""
     head, _, rest = zlib.decompress(data, 31).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     length = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
     name = lambda field: fields[field][len("<urn:record:"):-1] or None
     revisit = fields["WARC-Type"] == "revisit"
-    return {"key": name("WARC-Record-ID"), "url": fields.get("WARC-Target-URI", ""), "record_type": fields["WARC-Type"],
+    return {"key": name("WARC-Record-ID"), "date": fields["WARC-Date"], "url": fields.get("WARC-Target-URI", ""), "record_type": fields["WARC-Type"],
             "refers_to": name("WARC-Refers-To") if revisit else None, "payload_bytes": length,
             "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),
             "payload": None if revisit else payload}
 
 
 def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
-                  least_shared: int = 100, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
-    """Write ``pages`` as packages under ``folder``, a path all executors share, and return the manifest."""
+                  fetched_at: str | None = None, least_shared: int = 100, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
+    """Write ``pages`` as packages under ``folder``, a path all executors share, and return the manifest.
+
+    Records are dated by the column ``fetched_at``. Without it, or where it is null, they
+    bear the time of writing, the same for all.
+    """
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = F.lit(None) if fetched_at is None else F.date_format(F.col(f"`{fetched_at}`"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     rows = pages.select(F.col(f"`{key}`").alias("key"), F.col(f"`{url}`").cast("string").alias("url"),
-                        F.coalesce(F.col(f"`{payload}`"), F.lit("")).alias("payload"))
+                        F.coalesce(F.col(f"`{payload}`"), F.lit("")).alias("payload"), F.coalesce(date, F.lit(now)).alias("date"))
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "length": F.octet_length("payload")})
     # Only payloads that repeat are looked up, so this side stays far smaller than the pages.
     repeated = rows.where(F.col("length") >= least_shared).groupBy("digest").agg(
         F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").select(F.col("digest").alias("d"), "first")
     rows = rows.join(repeated, F.col("digest") == F.col("d"), "left").select(
-        F.col("key").cast("string"), "url", "payload", "digest",
+        F.col("key").cast("string"), "url", "payload", "digest", "date",
         F.when(F.col("first").isNotNull() & ~F.col("key").eqNullSafe(F.col("first")), F.col("first").cast("string")).alias("refers_to"))
     manifest = pa.schema([("name", pa.string()), ("records", pa.int64())])
 
@@ -157,7 +164,7 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
             with store.open_output_stream(f"{base}/{name}") as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
                 with package.open(DATA, "w", force_zip64=True) as data:
                     while following is not None and offset < package_bytes:
-                        record = record_bytes(following["key"], following["url"], following["payload"].encode(), following["digest"], following["refers_to"])
+                        record = record_bytes(following["key"], following["url"], following["payload"].encode(), following["digest"], following["refers_to"], following["date"])
                         data.write(record)
                         lines.append(json.dumps({"url": following["url"], "offset": offset, "length": len(record)}))
                         offset += len(record)
@@ -170,10 +177,10 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
 
 def read_archive(spark: SparkSession, folder: str, with_payload: bool = False) -> DataFrame:
-    """Every record of the packages under ``folder``: ``key`` (text), ``url``,
+    """Every record of the packages under ``folder``: ``key`` (text), ``date``, ``url``,
     ``record_type``, ``refers_to``, ``payload_bytes``, ``payload_digest`` and, if asked
     for, ``payload``. A response's digest and length are taken from the stored payload."""
-    columns = {"key": "string", "url": "string", "record_type": "string", "refers_to": "string", "payload_bytes": "long",
+    columns = {"key": "string", "date": "string", "url": "string", "record_type": "string", "refers_to": "string", "payload_bytes": "long",
                "payload_digest": "string"} | ({"payload": "binary"} if with_payload else {})
     kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in columns.items()])
