@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from tremorspark.functions import classify, geo, text, timeparse
 from tremorspark.functions.numeric import nan_to_null
-from tremorspark.operators import (cleaning, distributions, filters, matching, projection, quality, reports,
-                                   statistics)
+from tremorspark.operators import (aftershocks, cleaning, distributions, filters, harmonize, matching, projection, quality,
+                                   reports, statistics)
 from tremorspark.plans import cleaners, corrections, exporting, feed, loading
 from tremorspark.session import run_dir, utc_session
 from tremorspark.sources import landed, pages
+from tremorspark.sources.csv import write_csv
 from tremorspark.sources.schemas import RAW_FEED_SCHEMA
 from tremorspark.streaming import ingest
 from tremorspark.sources.tables import catalog, read_table, table_path
@@ -491,6 +492,41 @@ def risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.risk_index(_catalog(spark, data_dir))
 
 
+def _quakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The physical quakes, written once for jobs that read them several times."""
+    return _write_parquet(spark, quake_events(spark, data_dir), "quakes")
+
+
+def aftershock_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quake with its mainshock."""
+    return aftershocks.aftershock_sequences(_quakes(spark, data_dir), run_dir(spark, "aftershocks"))
+
+
+def recurrence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often strong quakes return in each zone of the Japan box."""
+    quakes = _quakes(spark, data_dir)
+    first, last = _catalog(spark, data_dir).agg(F.min("time"), F.max("time")).first()
+    years = (last - first).total_seconds() / 86400 / 365.25 if first else 0.0
+    return aftershocks.recurrence_rates(quakes, aftershocks.aftershock_sequences(quakes, run_dir(spark, "aftershocks")), years)
+
+
+def monthly_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's quakes in one row, also written as a headed CSV file."""
+    bulletin = _write_parquet(spark, aftershocks.monthly_bulletin(quake_events(spark, data_dir)), "bulletin")
+    write_csv(bulletin.coalesce(1).sortWithinPartitions("month"), run_dir(spark, "bulletin_csv"))  # one row per month
+    return bulletin
+
+
+def uniform_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All magnitudes on the scale of the US agency."""
+    return harmonize.uniform_magnitudes(_catalog(spark, data_dir), "USGS", MATCH_SECONDS, MATCH_KM)
+
+
+def common_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reports under the second agency's region names."""
+    return harmonize.common_regions(_catalog(spark, data_dir), run_dir(spark, "common_regions"), "GEOFON")
+
+
 # ---------------------------------------------------------------- the feed and streaming
 
 def _stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
