@@ -423,6 +423,14 @@ def append_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines that don't reach the catalog, written as a table so that they can be mended."""
+    utc_session(spark)
+    run = run_dir(spark, "rejected_reports")
+    store = _working_catalog(spark, data_dir, run)
+    return _write_parquet(spark, loading.rejected_reports(store, _raw(spark, data_dir, "landed_rows"), f"{run}/lines"), "rejected")
+
+
 def collect_and_clean_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all four sources, stack them and merge them into the catalog."""
     utc_session(spark)
@@ -550,6 +558,15 @@ def danger_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_parquet(spark, feed.alerts(dangerous), "alerts")
 
 
+def current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and write every event's current state as a cleaned table."""
+    utc_session(spark)
+    run = run_dir(spark, "current_feed")
+    feed.keep_revisions(spark, _stream_path(spark, data_dir, "usgs_feed"), f"{run}/revisions", f"{run}/progress").awaitTermination()
+    revisions = spark.read.schema(RAW_FEED_SCHEMA).parquet(f"{run}/revisions")
+    return _write_parquet(spark, feed.current_events(revisions), "current_events")
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed lines into the catalog until every landed file is in,
     then return the catalog."""

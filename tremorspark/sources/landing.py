@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tremorspark.sources.schemas import FEED_COLUMNS, RAW_FEED_SCHEMA
+from tremorspark.sources.schemas import FEED_COLUMNS, MESSY_COLUMNS, RAW_FEED_SCHEMA
 
 #: Words that stand for a missing value in agencies' files.
 MISSING = ("NaN", "nan", "N/A", "n/a", "NA", "NULL", "null", "None", "<NA>", "#N/A")
@@ -158,6 +158,18 @@ def scan_landing_csv(spark: SparkSession, paths: Sequence[str] | str, pattern: s
     return parsed.select("file_path", F.col("line_no").cast("long").alias("line_no"), "header", cells.alias("cells"), "landed_at")
 
 
+# What counts as a missing value in a hand-kept file, case and spaces included.
+HAND_KEPT_MISSING = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                     "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def read_hand_kept_csv(spark: SparkSession, paths: Sequence[str] | str, pattern: str = "*.csv") -> DataFrame:
+    """The hand-kept report files, all columns as text; the usual marks for a missing value are null, quoted or not."""
+    rows = scan_landing_csv(spark, paths, pattern, missing=())
+    cells = [F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1) for name in MESSY_COLUMNS]
+    return rows.select(*[F.when(~c.isin(*HAND_KEPT_MISSING), c).alias(name) for name, c in zip(MESSY_COLUMNS, cells)])
+
+
 def read_feed_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Agency feed responses saved as CSV files, read with the feed's fixed
     22-column schema (never inferred); the fetch time is the file's time. The usual
