@@ -10,9 +10,11 @@ A document can be linked only if it shares rare shingles with another one, so:
    of these belongs to a group, named by the smallest set that has it, and a
    document joins the groups of its own. Together they are the matrix of tokens
    and groups. A document with too few shared shingles joins none.
-3. Within a group, the union of its shingles bounds how much a document can share
-   with any member. Only documents that pass are compared, exactly.
-4. Links become components.
+3. For each group the union of its members' shingles is stored, as a bitmap. It bounds
+   how much a document can share with the group. A group is opened only for documents
+   whose bound reaches the limit; no text moves for the others.
+4. In an open group documents are compared, exactly.
+5. Links become components.
 
 Equal sets are one set throughout, so copies never meet in pairs. A large group is
 cut into blocks, and each pair of blocks is a unit of its own, which bounds memory.
@@ -40,6 +42,7 @@ from tremorspark.session import run_dir
 COUNTER_BITS = 22  # the frequency table has 2 ** 22 counters
 CHUNK_BITS = 16
 SHARED = 10  # first shingles that linked documents must share, as far as their sets allow
+UNION_BYTES = 256  # size of the bitmap that stands for a set or a group's union
 BLOCK = 1024  # sets of a group that are compared at a time with those of another block
 
 
@@ -52,28 +55,87 @@ def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _bitmaps(sets: list[np.ndarray]) -> list[bytes]:
+    """Per set one bit for each slot that any of its shingles falls into."""
+    marks = np.zeros((len(sets), UNION_BYTES * 8), np.uint8)
+    for row, s in zip(marks, sets):
+        row[(s & np.uint64(UNION_BYTES * 8 - 1)).astype(np.int64)] = 1
+    return [row.tobytes() for row in np.packbits(marks, axis=1)]
+
+
+def _bits(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, UNION_BYTES)
+
+
+def _group_unions(members: DataFrame) -> DataFrame:
+    """Per ``group`` the slots that two or more of its ``members`` (group, bits) fill.
+
+    A slot that only one member fills holds nothing that it shares with another. Each task
+    first merges what it has, so a group that holds most sets is never gathered."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def table(groups, once, twice) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([
+                pa.array(groups), *[pa.array([row.tobytes() for row in part], pa.binary()) for part in (once, twice)]], names=["group", "once", "twice"])
+
+        held = None  # the last group of a batch may go on in the next
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            groups, once, twice = batch.column(0).to_numpy(), _bits(batch.column(1)), _bits(batch.column(2))
+            if held is not None:
+                groups, once, twice = (np.concatenate(pair) for pair in zip(held, (groups, once, twice)))
+            order = np.argsort(groups, kind="stable")
+            groups, once, twice = groups[order], once[order], twice[order]
+            starts = np.flatnonzero(np.insert(groups[1:] != groups[:-1], 0, True))
+            filled = np.add.reduceat(np.unpackbits(once, axis=1), starts, axis=0, dtype=np.uint32)
+            twice = np.bitwise_or.reduceat(twice, starts, axis=0) | np.packbits(filled > 1, axis=1)
+            groups, once = groups[starts], np.packbits(filled > 0, axis=1)
+            yield table(groups[:-1], once[:-1], twice[:-1])
+            held = groups[-1:], once[-1:], twice[-1:]
+        if held is not None:
+            yield table(*held)
+
+    schema = "group long, once binary, twice binary"
+    partial = members.select("group", F.col("bits").alias("once"), F.lit(bytes(UNION_BYTES)).alias("twice")).mapInArrow(merge, schema)
+    return partial.repartition("group").sortWithinPartitions("group").mapInArrow(merge, schema).select("group", F.col("twice").alias("union"))
+
+
+def _qualifying(members: DataFrame, percent: int) -> DataFrame:
+    """``set`` and ``group`` where the set (n, bits) may share enough with the group's ``union``."""
+    def qualify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                n = batch.column(2).to_numpy()
+                alone = np.bitwise_count(_bits(batch.column(3)) & ~_bits(batch.column(4))).sum(axis=1, dtype=np.int64)
+                yield batch.select([0, 1]).filter(pa.array(n - alone >= _least(n, percent)))
+
+    return members.select("set", "group", "n", "bits", "union").mapInArrow(qualify, "set long, group long")
+
+
 def _features(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set's size and id; per task, after its documents, the frequency counts."""
-    schema = pa.schema([("key", docs_key := pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("chunk", pa.int32()), ("counts", pa.binary())])
+    """Per document its set's size, id and bitmap; per task, after its documents, the frequency counts."""
+    schema = pa.schema([("key", pa.int64()), ("content", pa.int64()), ("n", pa.int64()), ("set", pa.int64()), ("bits", pa.binary()),
+                        ("chunk", pa.int32()), ("counts", pa.binary())])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
-            sets = shingle_sets(batch.column(1), width)
+            sets = shingle_sets(batch.column(2), width)
             filled = [s for s in sets if len(s)]
             if filled:
                 slots = np.concatenate(filled) >> np.uint64(64 - COUNTER_BITS)
                 counts += np.bincount(slots.astype(np.int64), minlength=len(counts)).astype(np.uint32)
             n = len(sets)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).cast(docs_key), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
+                batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()), pa.array(_bitmaps(sets), pa.binary()),
+                pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
         for chunk, part in enumerate(np.minimum(counts, 0xFFFF).astype("<u2").reshape(-1, 1 << CHUNK_BITS)):
             if part.any():
                 yield pa.RecordBatch.from_arrays([
-                    pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([chunk], pa.int32()), pa.array([part.tobytes()])], schema=schema)
+                    *[pa.nulls(1, field.type) for field in list(schema)[:5]], pa.array([chunk], pa.int32()), pa.array([part.tobytes()])], schema=schema)
 
-    return docs.mapInArrow(features, "key long, n long, set long, chunk int, counts binary")
+    return docs.mapInArrow(features, "key long, content long, n long, set long, bits binary, chunk int, counts binary")
 
 
 def _frequency_levels(counted: DataFrame) -> np.ndarray:
@@ -217,7 +279,7 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = docs.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text"))
+    rows = docs.select(F.col(f"`{key}`").cast("long").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("content"), F.col(f"`{text}`").alias("text"))
     features = stored(_features(rows, width), "features")
     own = features.where("chunk is null").select("key", "n", "set")
 
@@ -227,7 +289,12 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     shared = tokens.withColumns({"group": F.min("set").over(of_token), "other": F.max("set").over(of_token)}).where("group != other")
     joined = shared.groupBy("set", "group").agg(F.count("*").alias("tokens"), F.first("need").alias("need"))
     joined = joined.withColumn("all", F.sum("tokens").over(Window.partitionBy("set"))).where("all >= need").select("set", "group")
-    joined = stored(joined, "matrix")
+    # One document stands for each set: the one with the smallest key, if any has a key.
+    first_of = features.where("set is not null").groupBy("set").agg(
+        F.min(F.struct(F.col("key").isNull(), "key", "content")).alias("first"), F.first("n").alias("n"), F.first("bits").alias("bits"))
+    joined = stored(joined.join(first_of.select("set", "n", "bits"), "set"), "matrix")
+    unions = stored(_group_unions(joined), "unions")
+    joined = stored(_qualifying(joined.join(unions, "group"), percent), "open-groups")
 
     # Large groups are cut into blocks; every pair of blocks is a unit.
     blocks = joined.groupBy("group").agg(F.count("*").alias("sets")).where("sets > 1").select(
@@ -236,10 +303,9 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select("set", F.xxhash64("group", F.least("block", "with"), F.greatest("block", "with")).alias("unit"),
                            F.when(F.col("block") == F.col("with"), 2).when(F.col("block") < F.col("with"), 0).otherwise(1).alias("side"))
-    first_of = own.groupBy("set").agg(F.min("key").alias("first"))
-    places = placed.join(first_of, "set").groupBy("first", "set").agg(F.collect_list(F.struct("unit", "side")).alias("places"))
+    places = placed.join(first_of.select("set", "first"), "set").groupBy("first", "set").agg(F.collect_list(F.struct("unit", "side")).alias("places"))
     # This table grows with the corpus, so it is never sent whole to every task.
-    members = rows.join(places.hint("merge"), F.col("key") == F.col("first"))
+    members = rows.join(places.hint("merge"), F.col("content").eqNullSafe(F.col("first.content")) & F.col("key").eqNullSafe(F.col("first.key")))
     members = members.select(F.explode("places").alias("place"), "set", "text").select("place.unit", "place.side", "set", "text")
     members = members.repartition("unit").sortWithinPartitions("unit")
     links = stored(_compare(members, width, percent), "links")
