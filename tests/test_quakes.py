@@ -64,6 +64,14 @@ def test_quakes_hold_every_report_once(spark, small_dir):
     assert {r["event_id"]: r["report_count"] for r in quakes} == sizes
 
 
+def test_dense_reports_store_no_more_links_than_reports(spark, tmp_path):
+    rows = [{"id": i, "source": ("USGS", "EMSC")[i % 2], "time": T0 + dt.timedelta(seconds=i % 50)} for i in range(1, 401)]
+    quakes = matching.quake_events(catalog_df(spark, rows).coalesce(1), str(tmp_path)).collect()
+    assert [(r["event_id"], r["report_count"]) for r in quakes] == [(1, 400)]
+    tables = [p for p in tmp_path.rglob("*") if p.is_dir() and any(p.glob("*.parquet"))]
+    assert tables and max(spark.read.parquet(str(p)).count() for p in tables) < 1000  # of 40,000 pairs
+
+
 def test_removal_counts_end_at_the_cleaned_tables(spark, odd_dir):
     last = {r["source"]: r["rows_after"] for r in jobs.cleaning_report(spark, odd_dir).orderBy("step").collect()}
     assert last == {"EMSC": jobs.clean_emsc(spark, odd_dir).count(), "GEOFON": jobs.clean_geofon(spark, odd_dir).count(),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tremorspark.functions.geo import EARTH_RADIUS_KM, TOKYO, haversine_km
 from tremorspark.functions.numeric import exact_mean, ratio, rnd
 from tremorspark.functions.text import fold
-from tremorspark.operators.components import connected_components
+from tremorspark.operators.components import components_by_block
 from tremorspark.operators.grouping import group_folded
 from tremorspark.operators.reports import OUTLIER_BOUNDS
 
@@ -31,6 +31,9 @@ EPOCH_TEXT = "1970-01-01 00:00:00"
 # A cell's extent in time and space, as a multiple of the limits.
 CELL_LIMITS = 3
 
+# Chains of pairs are first followed within spans of time this many times the limit, so few pairs lie across two spans.
+SPAN_LIMITS = 60
+
 
 def _longitude_cells(band, band_degrees: float, cell_km: float):
     """How many longitude cells a latitude band has."""
@@ -38,12 +41,9 @@ def _longitude_cells(band, band_degrees: float, cell_km: float):
     return F.greatest(F.floor(F.cos(middle) * F.lit(2 * math.pi * EARTH_RADIUS_KM / cell_km)), F.lit(1))
 
 
-def pair_reports(cat: DataFrame, max_seconds: int = 60, max_km: float = 100.0, carry: Sequence[str] = ()) -> DataFrame:
-    """Pairs of reports from different sources (ignoring case) within ``max_seconds``
-    and ``max_km`` of each other: structs ``a`` and ``b`` (a.id < b.id) with id, source
-    and the ``carry`` columns, the time gap in seconds and the distance in km (2 decimals).
-
-    Reports without a source, time or position have no partner."""
+def _near_reports(cat: DataFrame, max_seconds: int, max_km: float, carry: Sequence[str] = ()) -> DataFrame:
+    """Each pair of ``pair_reports`` once: the earlier ``report`` and its second ``t``, the later ``report_b``
+    and ``t_b``, and the distance ``km``. Reports look for later partners only, so they reach fewer cells."""
     reach = math.degrees(max_km / EARTH_RADIUS_KM) * 1.001
     band_degrees, cell_seconds = reach * CELL_LIMITS, max_seconds * CELL_LIMITS or 1
     lat, lon, t = F.col("lat"), F.col("lon"), F.col("t")
@@ -68,20 +68,32 @@ def pair_reports(cat: DataFrame, max_seconds: int = 60, max_km: float = 100.0, c
     width = F.when(F.abs(lat) + reach < 90.0, F.degrees(F.asin(sine)) * 1.001).otherwise(F.lit(180.0))
     probe = base.withColumns({
         "width": width,
-        "bucket": F.explode(F.sequence(cell(t - max_seconds, cell_seconds), cell(t + max_seconds, cell_seconds)))})
+        "bucket": F.explode(F.sequence(cell(t, cell_seconds), cell(t + max_seconds, cell_seconds)))})
     probe = probe.withColumn("band", F.explode(F.sequence(cell(lat - reach, band_degrees), cell(lat + reach, band_degrees))))
     probe = probe.withColumn("cells", cells)
     first, last = around(lon - F.col("width"), F.col("cells")), around(lon + F.col("width"), F.col("cells"))
     probe = probe.withColumn("slot", F.explode(F.sequence(first, F.least(last, first + F.col("cells") - 1))))
     probe = probe.withColumn("slot", F.pmod("slot", "cells")).drop("width", "cells")
 
+    own, other, gap = F.col("report.id"), F.col("report_b.id"), F.col("t_b") - t
     near = probe.join(placed, ["bucket", "band", "slot"]).where(
-        (F.col("report.id") < F.col("report_b.id")) & (F.abs(t - F.col("t_b")) <= max_seconds)
+        gap.between(0, max_seconds) & (own != other) & ((gap > 0) | (own < other))
         & (F.col("report.source") != F.col("report_b.source")))
     near = near.withColumn("km", haversine_km(lat, lon, F.col("lat_b"), F.col("lon_b"))).where(F.col("km") <= max_km)
-    return near.where(fold("report.source") != fold("report_b.source")).select(
-        F.col("report").alias("a"), F.col("report_b").alias("b"),
-        F.abs(t - F.col("t_b")).cast("long").alias("time_diff_s"), rnd(F.col("km"), 2).alias("distance_km"))
+    return near.where(fold("report.source") != fold("report_b.source")).select("report", "t", "report_b", "t_b", "km")
+
+
+def pair_reports(cat: DataFrame, max_seconds: int = 60, max_km: float = 100.0, carry: Sequence[str] = ()) -> DataFrame:
+    """Pairs of reports from different sources (ignoring case) within ``max_seconds``
+    and ``max_km`` of each other: structs ``a`` and ``b`` (a.id < b.id) with id, source
+    and the ``carry`` columns, the time gap in seconds and the distance in km (2 decimals).
+
+    Reports without a source, time or position have no partner."""
+    first, second = F.col("report"), F.col("report_b")
+    in_order = F.col("report.id") < F.col("report_b.id")
+    return _near_reports(cat, max_seconds, max_km, carry).select(
+        F.when(in_order, first).otherwise(second).alias("a"), F.when(in_order, second).otherwise(first).alias("b"),
+        (F.col("t_b") - F.col("t")).cast("long").alias("time_diff_s"), rnd(F.col("km"), 2).alias("distance_km"))
 
 
 def cross_agency_match(cat: DataFrame, max_seconds: int = 60, max_km: float = 100.0) -> DataFrame:
@@ -103,9 +115,13 @@ def quake_events(cat: DataFrame, folder: str, max_seconds: int = 60, max_km: flo
 
     ``event_id`` is the quake's smallest report id; the values come from the report of
     the preferred source, the smallest id among equals. Reports need distinct ids.
-    Working tables go to ``folder``."""
-    pairs = cross_agency_match(cat, max_seconds, max_km).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    quakes = connected_components(pairs, folder)
+    Pairs are found and joined without storing them all, since they grow faster than the
+    reports where these lie dense. Working tables go to ``folder``."""
+    span = max_seconds * SPAN_LIMITS or 1
+    first, last = [F.floor(F.col(t) / F.lit(span)).cast("long") for t in ("t", "t_b")]
+    links = _near_reports(cat, max_seconds, max_km).select(
+        F.when(first == last, first).alias("block"), F.col("report.id").alias("a"), F.col("report_b.id").alias("b"))
+    quakes = components_by_block(links, folder)
     reports = cat.join(quakes, F.col("id") == F.col("node"), "left").withColumn("event_id", F.coalesce("component", "id"))
     copied = ("source", "time", "latitude", "longitude", "depth", "magnitude", "region")
 
