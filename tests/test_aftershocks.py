@@ -56,6 +56,14 @@ def test_sequences_equal_a_loop_over_all_quakes(spark, tmp_path):
         assert (r["days_after"], r["distance_km"]) == pytest.approx(want[r["event_id"]][1:], abs=1e-6)
 
 
+def test_quakes_are_not_dealt_out_to_find_few_mainshocks(spark, tmp_path, capsys):
+    rows = [(i, T0 + dt.timedelta(hours=i), 35.0, 139.0, 10.0, 7.5 if i == 1 else 2.0 + i % 3) for i in range(1, 200)]
+    sequences = aftershocks.aftershock_sequences(spark.createDataFrame(rows, QUAKE), str(tmp_path))
+    assert {r["mainshock_id"] for r in sequences.collect()} == {1}
+    sequences.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_no_quakes_give_no_rows(spark, tmp_path):
     none = spark.createDataFrame([], QUAKE)
     sequences = aftershocks.aftershock_sequences(none, str(tmp_path))

@@ -3,10 +3,11 @@
 A quake is an aftershock if it lies in the window, in time and distance, of a stronger
 mainshock. Windows grow with magnitude. Whether a quake is a mainshock depends on those
 listed before it (stronger first), which a loop over all quakes would settle one by one.
-Here each round settles many at once: quakes that no open quake listed earlier holds are
-mainshocks, and all that these hold are aftershocks. The rest stays open for the next
-round. Mainshocks never hold each other, so few of them share a place, and the joins stay
-in proportion to the quakes.
+Here whole classes of magnitude are settled, the strongest first. Most quakes lie in the
+window of a much stronger mainshock, so they are looked up there and need no more. Those
+left in a class are settled in rounds: quakes that no open quake listed earlier holds are
+mainshocks, and all that these hold are aftershocks. Mainshocks never hold each other, so
+few of them share a place: they are kept as one row per cell, and each quake meets one row.
 """
 
 from __future__ import annotations
@@ -45,42 +46,61 @@ def _magnitude_class(magnitude: Column) -> Column:
     return F.least(F.greatest(F.floor(magnitude), F.lit(0)), F.lit(LARGEST_CLASS)).cast("int")
 
 
-def _time_cell(micros: Column) -> Column:
-    size = F.ceil(window_days(F.col("class") + 1.0) * F.lit(float(DAY)))
-    return F.floor(micros / size).cast("long")
+def _time_cell(micros: Column, number: int) -> Column:
+    return F.floor(micros / F.ceil(window_days(F.lit(number + 1.0)) * F.lit(float(DAY)))).cast("long")
 
 
-def _cell_km() -> Column:
-    return 2 * window_km(F.col("class") + 1.0)
+def _cell_km(number: int) -> Column:
+    return 2 * window_km(F.lit(number + 1.0))
 
 
-def _in_windows(quakes: DataFrame, holders: DataFrame, how: str) -> DataFrame:
-    """``quakes`` joined with the ``holders`` (columns h_...) listed before them whose windows hold them."""
-    own = _magnitude_class(F.col("magnitude"))
-    placed = quakes.withColumn("class", F.explode(F.sequence(own, F.lit(LARGEST_CLASS))))
-    placed = cell_of(placed, _cell_km()).withColumn("cell", _time_cell(F.col("micros")))
-    reach = holders.withColumn("class", own).withColumn("until", F.col("micros") + window_days(F.col("magnitude")) * float(DAY))
-    reach = reached_cells(reach, window_km(F.col("magnitude")), _cell_km())
-    reach = reach.withColumn("cell", F.explode(F.sequence(_time_cell(F.col("micros")), _time_cell(F.col("until")))))
-    reach = reach.select(*[F.col(c).alias(f"h_{c}") for c in reach.columns])
-    same_cell = [F.col(c) == F.col(f"h_{c}") for c in ("class", "cell", "band", "slot")]
-    earlier = (F.col("h_magnitude") > F.col("magnitude")) | (
-        (F.col("h_magnitude") == F.col("magnitude"))
-        & ((F.col("h_micros") < F.col("micros")) | (F.col("h_event_id") < F.col("event_id"))))
-    held = earlier & (F.col("micros") >= F.col("h_micros")) & (_days_after() <= window_days(F.col("h_magnitude"))) \
-        & (_km_apart() <= window_km(F.col("h_magnitude")))
-    condition = held
-    for c in same_cell:
-        condition = c & condition
-    return placed.join(reach, condition, how)
+CELL = ("cell", "band", "slot")
 
 
-def _days_after() -> Column:
-    return (F.col("micros") - F.col("h_micros")) / F.lit(float(DAY))
+def _placed(quakes: DataFrame, number: int) -> DataFrame:
+    """``quakes`` with the cell each lies in, on the grid of one class."""
+    return cell_of(quakes, _cell_km(number)).withColumn("cell", _time_cell(F.col("micros"), number))
 
 
-def _km_apart() -> Column:
-    return haversine_km(F.col("h_latitude"), F.col("h_longitude"), F.col("latitude"), F.col("longitude"))
+def _reached(holders: DataFrame, number: int) -> DataFrame:
+    """``holders`` of one class once per cell that their windows reach: ``holder`` and the cell as h_cell, h_band and h_slot."""
+    km, days = window_km(F.col("magnitude")), window_days(F.col("magnitude"))
+    reach = reached_cells(holders, km, _cell_km(number)).withColumn("cell", F.explode(F.sequence(
+        _time_cell(F.col("micros"), number), _time_cell(F.col("micros") + days * float(DAY), number))))
+    holder = F.struct("event_id", "magnitude", "micros", "latitude", "longitude", days.alias("days"), km.alias("km"))
+    return reach.select(holder.alias("holder"), *[F.col(c).alias(f"h_{c}") for c in CELL])
+
+
+def _days_after(holder: Column) -> Column:
+    return (F.col("micros") - holder["micros"]) / F.lit(float(DAY))
+
+
+def _km_apart(holder: Column) -> Column:
+    return haversine_km(holder["latitude"], holder["longitude"], F.col("latitude"), F.col("longitude"))
+
+
+def _holds(holder: Column) -> Column:
+    """Whether ``holder`` is listed before the quake and has it in its window."""
+    earlier = (holder["magnitude"] > F.col("magnitude")) | (
+        (holder["magnitude"] == F.col("magnitude"))
+        & ((holder["micros"] < F.col("micros")) | (holder["event_id"] < F.col("event_id"))))
+    return (F.col("micros") >= holder["micros"]) & (_days_after(holder) <= holder["days"]) & earlier \
+        & (_km_apart(holder) <= holder["km"])
+
+
+def _held(quakes: DataFrame, holders: DataFrame, number: int) -> DataFrame:
+    """Ids of the ``quakes`` that any of ``holders`` holds."""
+    same_cell = [F.col(c) == F.col(f"h_{c}") for c in CELL]
+    return _placed(quakes, number).join(_reached(holders, number), [*same_cell, _holds(F.col("holder"))], "left_semi").select("event_id")
+
+
+def _with_first(quakes: DataFrame, cells: DataFrame, number: int) -> DataFrame:
+    """``quakes`` whose ``first`` is filled, where it was null, from the first-listed mainshock in ``cells`` that holds them."""
+    found = F.transform(F.filter("holders", _holds), lambda h: F.struct(
+        (-h["magnitude"]).alias("rank"), h["micros"].alias("micros"), h["event_id"].alias("mainshock_id"),
+        _days_after(h).alias("days_after"), _km_apart(h).alias("distance_km")))
+    joined = _placed(quakes, number).join(cells, [F.col(c) == F.col(f"h_{c}") for c in CELL], "left")
+    return joined.withColumn("first", F.coalesce("first", F.array_min(found))).select(*quakes.columns)
 
 
 def aftershock_sequences(quakes: DataFrame, folder: str) -> DataFrame:
@@ -88,33 +108,47 @@ def aftershock_sequences(quakes: DataFrame, folder: str) -> DataFrame:
 
     ``quakes`` are rows of ``matching.quake_events``. Those without a magnitude or with
     implausible values take no part; one without a time or position is a mainshock of
-    its own. Each round is a table in ``folder``."""
+    its own. Each step is a table in ``folder``."""
     spark = quakes.sparkSession
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def mainshocks_among(left: DataFrame, number: int) -> DataFrame | None:
+        """Those of one class's open quakes that no mainshock holds; None if there are none."""
+        found, step = None, 0
+        while not left.isEmpty():
+            waiting = _held(left, left, number).distinct().withColumn("waits", F.lit(True))
+            state = stored(left.join(waiting, "event_id", "left"), f"round-{number}-{step}")
+            settled = state.where("waits is null").drop("waits")
+            waiting = state.where("waits").drop("waits")
+            found, step = settled if found is None else found.union(settled), step + 1
+            if waiting.isEmpty():
+                break
+            left = stored(waiting.join(_held(waiting, settled, number).distinct(), "event_id", "left_anti"), f"open-{number}-{step}")
+        return found
+
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("time"))
     rows = stored(plausible(quakes).where("magnitude is not null").select(
-        "event_id", "magnitude", "latitude", "longitude", micros.alias("micros")), "quakes")
-    left, number, mainshocks = rows, 0, rows.limit(0)
-    while not left.isEmpty():
-        waiting = _in_windows(left, left, "left_semi").select("event_id").distinct().withColumn("waits", F.lit(True))
-        state = stored(left.join(waiting, "event_id", "left"), f"round-{number}")
-        settled = state.where("waits is null").drop("waits")
-        waiting = state.where("waits").drop("waits")
-        held = _in_windows(waiting, settled, "left_semi").select("event_id").distinct()
-        left = stored(waiting.join(held, "event_id", "left_anti"), f"open-{number}")
-        mainshocks, number = mainshocks.union(settled), number + 1
-    mainshocks = stored(mainshocks, "mainshocks")
-    others = rows.join(mainshocks.select("event_id"), "event_id", "left_anti")
-    first = F.min(F.struct((-F.col("h_magnitude")).alias("rank"), "h_micros", F.col("h_event_id").alias("mainshock_id"),
-                           _days_after().alias("days_after"), _km_apart().alias("distance_km")))
-    aftershocks = _in_windows(others, mainshocks, "inner").groupBy("event_id").agg(
-        F.first("magnitude").alias("magnitude"), first.alias("first"))
-    return aftershocks.select("event_id", "first.mainshock_id", "magnitude", "first.days_after", "first.distance_km").union(
-        mainshocks.select("event_id", "event_id", "magnitude", F.lit(0.0), F.lit(0.0)))
+        "event_id", "magnitude", "latitude", "longitude", micros.alias("micros"), _magnitude_class(F.col("magnitude")).alias("class")), "quakes")
+    unheld = F.lit(None).cast("struct<rank: double, micros: bigint, mainshock_id: bigint, days_after: double, distance_km: double>")
+    judged, stronger = rows.limit(0).drop("class").withColumn("first", unheld), {}
+    for number in sorted((r[0] for r in rows.select("class").distinct().collect()), reverse=True):  # ten at most
+        own = rows.where(F.col("class") == number).drop("class").withColumn("first", unheld)
+        for other, cells in stronger.items():
+            own = _with_first(own, cells, other)
+        own = stored(own, f"class-{number}")
+        left = own.where("first is null")
+        mainshocks = mainshocks_among(left.drop("first"), number)
+        if mainshocks is not None:
+            cells = _reached(mainshocks, number).groupBy(*[f"h_{c}" for c in CELL]).agg(F.collect_list("holder").alias("holders"))
+            stronger[number] = stored(cells, f"cells-{number}")
+            own = own.where("first is not null").union(_with_first(left, stronger[number], number))
+        judged = judged.union(own)
+    return judged.select(
+        "event_id", F.coalesce("first.mainshock_id", "event_id").alias("mainshock_id"), "magnitude",
+        F.coalesce("first.days_after", F.lit(0.0)).alias("days_after"), F.coalesce("first.distance_km", F.lit(0.0)).alias("distance_km"))
 
 
 def recurrence_rates(quakes: DataFrame, sequences: DataFrame, years: float, strong: float = STRONG) -> DataFrame:
