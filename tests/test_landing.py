@@ -93,3 +93,11 @@ def test_very_long_values_missing_words_and_stray_quotes(spark, tmp_path):
     found = _rows(landing.scan_landing_csv(spark, str(tmp_path)))
     assert [(line, cells) for _, line, _, cells in found] == [
         (2, (long_text.replace('""', '"'), None)), (70_004, ('5" pipe', "NaN")), (70_005, (None, '"open')), (70_006, ("last", "row"))]
+
+
+def test_files_are_scanned_once(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text('time,mag\n2025-01-01,"4.1"\n2025-01-02,\n')
+    found = landing.scan_landing_csv(spark, str(tmp_path))
+    assert sorted(r["cells"][0] for r in found.collect()) == ["2025-01-01", "2025-01-02"]
+    found.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("FileScan text") == 1

@@ -74,8 +74,15 @@ def _with_states(rows: DataFrame, part: Sequence[str], order: str, out: Column,
         .drop("_out", "_turn", "_turns", "_last")
 
 
+#: What names a file. Times come first, as they sort faster than paths.
+FILE = ["landed_at", "file_path"]
+
+
 def _lines(spark: SparkSession, paths: Sequence[str] | str, pattern: str, recursive: bool) -> DataFrame:
-    """Every line of every file, with its split and place in it."""
+    """Every line of every file, with its split and place in it.
+
+    Files are told apart by ``FILE``, path and time. So all who read these lines need the same columns, and Spark
+    scans the files once for all of them."""
     text = (spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern)
                  .option("recursiveFileLookup", "true" if recursive else "false").text(distinct_roots(paths)))
     quoted = F.col("value").contains('"')
@@ -84,18 +91,18 @@ def _lines(spark: SparkSession, paths: Sequence[str] | str, pattern: str, recurs
         F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("at"), "value",
         F.when(quoted, _ends_inside(F.col("value"))).otherwise(False).alias("out"),
         F.when(quoted, _ends_inside(F.concat(F.lit('"'), "value"))).otherwise(True).alias("inside"))
-    return lines.withColumn("place", F.row_number().over(Window.partitionBy("file_path", "split").orderBy("at")))
+    return lines.withColumn("place", F.row_number().over(Window.partitionBy(*FILE, "split").orderBy("at")))
 
 
 def scan_file_set(spark: SparkSession, paths: Sequence[str] | str, pattern: str = "*.csv",
                   recursive: bool = True) -> DataFrame:
     """Every row of every landed file as text: ``file_path``, ``landed_at``, ``line_no``,
-    ``line`` and the file's first row, ``header_line`` (a leading byte-order mark removed).
+    ``line`` and ``header``, the fields of the file's first row (a leading byte-order mark removed).
 
     Files are matched by name with ``pattern``; a path inside another given folder is
     dropped, so each file is read once.
     """
-    split = ["file_path", "split"]
+    split = [*FILE, "split"]
     lines = _with_states(_lines(spark, paths, pattern, recursive), split, "at", F.col("out"), F.col("inside"))
 
     # What each split does to the state, for either way it may begin.
@@ -106,33 +113,36 @@ def scan_file_set(spark: SparkSession, paths: Sequence[str] | str, pattern: str
         F.count("*").alias("lines"), F.max_by(after(outside), "at").alias("out"), F.max_by(after(within), "at").alias("inside"),
         F.max(F.when(~outside, F.col("place"))).alias("last_outside"), F.max(F.when(~within, F.col("place"))).alias("last_inside"),
         F.sort_array(F.collect_list(F.when(F.col("_first_row"), F.struct("at", "value")))).alias("first_row"))
-    facts = _with_states(facts, ["file_path"], "split", F.col("out"), F.col("inside"))
+    facts = _with_states(facts, FILE, "split", F.col("out"), F.col("inside"))
     begun = F.coalesce("_fixed", "_turned")
-    file = Window.partitionBy("file_path")
+    file = Window.partitionBy(*FILE)
     earlier = file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     facts = facts.withColumns({"begun": begun, "lines_before": F.coalesce(F.sum("lines").over(earlier), F.lit(0))})
     facts = facts.withColumns({
         "last_row": F.col("lines_before") + F.when(F.col("begun"), F.col("last_inside")).otherwise(F.col("last_outside")),
         "open": F.when(F.col("begun"), F.col("inside")).otherwise(F.col("out"))})
-    facts = facts.select(
-        F.col("file_path").alias("_file"), F.col("split").alias("_split"), "begun", "lines_before",
+    header_line = F.regexp_replace(F.array_join(F.max("first_row.value").over(file), "\n"), "^\ufeff|\r$", "")
+    facts = facts.withColumn("header_line", header_line).select(
+        *[F.col(c).alias(f"_{c}") for c in split], "begun", "lines_before",
         F.last("last_row", ignorenulls=True).over(earlier).alias("row_before"),
         F.when(F.max_by("open", "split").over(file), F.max("last_row").over(file)).alias("never_closed"),
-        F.regexp_replace(F.array_join(F.max("first_row.value").over(file), "\n"), "^\ufeff|\r$", "").alias("header_line"))
+        # An unnamed column keeps its place under an empty name.
+        F.transform(_fields(F.col("header_line")), lambda name: F.coalesce(name, F.lit(""))).alias("header"))
 
-    lines = lines.join(facts, (F.col("file_path") == F.col("_file")) & (F.col("split") == F.col("_split")))
+    lines = lines.join(facts, [F.col(c) == F.col(f"_{c}") for c in split])
     state = F.when(F.col("begun"), within).otherwise(outside)
     lines = lines.withColumns({"line_no": F.col("lines_before") + F.col("place"), "state": state})
     begins = F.last(F.when(~F.col("state"), F.col("line_no")), ignorenulls=True).over(Window.partitionBy(*split).orderBy("at"))
     lines = lines.withColumn("row", F.coalesce(begins, "row_before"))
     alone = F.col("row").eqNullSafe(F.col("never_closed")) | (~F.col("state") & ~after(F.col("state")))
-    kept = ["file_path", "landed_at", "header_line"]
+    kept = [*FILE, "header"]
     whole = lines.where(alone).select(*kept, "line_no", "value")
     parts = F.transform(F.sort_array(F.collect_list(F.struct("line_no", "value"))), lambda p: p["value"])
     joined = lines.where(~alone).groupBy(*kept, "row").agg(F.array_join(parts, "\n").alias("value")).withColumnRenamed("row", "line_no")
     rows = whole.unionByName(joined)
     bare = F.regexp_replace("value", "\r$", "")
-    return rows.select(*kept, "line_no", F.when(F.col("line_no") == 1, F.regexp_replace(bare, "^\ufeff", "")).otherwise(bare).alias("line"))
+    line = F.when(F.col("line_no") == 1, F.regexp_replace(bare, "^\ufeff", "")).otherwise(bare)
+    return rows.select(*kept, "line_no", line.alias("line"))
 
 
 def distinct_roots(paths: Sequence[str] | str) -> list[str]:
@@ -151,11 +161,9 @@ def scan_landing_csv(spark: SparkSession, paths: Sequence[str] | str, pattern: s
                      recursive: bool = True, missing: Sequence[str] = MISSING) -> DataFrame:
     """Landed lines of every CSV file under ``paths``."""
     rows = scan_file_set(spark, paths, pattern, recursive).where((F.col("line_no") > 1) & (F.col("line") != ""))
-    # An unnamed column keeps its place under an empty name.
-    header = F.transform(_fields(F.col("header_line")), lambda name: F.coalesce(name, F.lit("")))
-    parsed = rows.withColumns({"header": header, "_row": _fields(F.col("line"), missing)})
-    cells = F.transform("header", lambda _, i: F.get(F.col("_row"), i))
-    return parsed.select("file_path", F.col("line_no").cast("long").alias("line_no"), "header", cells.alias("cells"), "landed_at")
+    width = F.size("header")
+    cells = F.slice(F.concat(_fields(F.col("line"), missing), F.array_repeat(F.lit(None).cast("string"), width)), F.lit(1), width)
+    return rows.select("file_path", F.col("line_no").cast("long").alias("line_no"), "header", cells.alias("cells"), "landed_at")
 
 
 # What counts as a missing value in a hand-kept file, case and spaces included.
