@@ -51,9 +51,9 @@ def merge_batch(store: loading.CatalogStore, staging_root: str):
     """The ``foreachBatch`` function merging one micro-batch into ``store``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.note_months(batch)
         staging = f"{staging_root}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         normalized = loading.normalize_landed(batch, staging=f"{staging}-lines")
+        store.note_months(store.spark.read.parquet(f"{staging}-lines"))  # the lines as mapped just now
         added = loading.append_batch(store, normalized, staging)
         log.info("incremental ingest: micro-batch %s added %s reports", batch_id, added)
 
